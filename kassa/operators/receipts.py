@@ -106,8 +106,8 @@ def items_struct(items: F.Column) -> F.Column:
         x["quantity"].cast("double").alias("quantity")))
 
 
-def land_fiscal(fiscal_log: DataFrame) -> DataFrame:
-    """The fiscal table: one current record per key.
+def current_fiscal(fiscal_log: DataFrame) -> DataFrame:
+    """Per key, the current fiscal record, fully parsed as ``rec``.
 
     The record is the valid row with the latest ``fetched_at`` (ties by the
     greatest run_id, then the greatest body text); ``records`` counts all
@@ -118,10 +118,14 @@ def land_fiscal(fiscal_log: DataFrame) -> DataFrame:
         F.col("record.key").alias("key"), "fetched_at", "run_id", "body")
     latest = F.max(F.struct("fetched_at", "run_id", "body")).alias("latest")
     agg = rows.groupBy("key").agg(latest, F.count(F.lit(1)).alias("records"))
-    rec = F.from_json("latest.body", FISCAL_BODY)
-    parsed = agg.select("key", F.col("latest.fetched_at").alias("fetched_at"),
-                        rec.alias("rec"), "records")
-    return parsed.select(
+    return agg.select("key", F.col("latest.fetched_at").alias("fetched_at"),
+                      F.from_json("latest.body", FISCAL_BODY).alias("rec"), "records")
+
+
+def land_fiscal(fiscal_log: DataFrame) -> DataFrame:
+    """The fiscal table: one current record per key (see ``current_fiscal``),
+    items reduced to name, price and quantity."""
+    return current_fiscal(fiscal_log).select(
         "key", "fetched_at",
         F.col("rec.dateTime").alias("date_time"),
         F.col("rec.totalSum").alias("total_sum"),
