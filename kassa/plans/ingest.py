@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kassa.functions.json import is_json_object
 from kassa.operators import receipts as R
 from kassa.plans import inputs as I
+from kassa.schemas import FISCAL_BODY
 from kassa.session import new_run_dir
 from kassa.sources.logs import invalid_fiscal, invalid_pages
+from kassa.sources.rawlog import append_jsonl_gz_text, read_jsonl
 from kassa.sources.stages import stage, write_stage
 
 
@@ -54,3 +58,14 @@ def land_fiscal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_keys_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed keys that still need a fiscal lookup."""
     return R.receipt_keys_to_fetch(I.page_log(spark, tables_dir), I.fiscal_log(spark, tables_dir))
+
+
+def append_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every valid fiscal response to a gzip JSON-lines log folder and
+    return the folder read back as ``key, total_sum, items``."""
+    fiscal = I.fiscal_log(spark, tables_dir)
+    log_dir = f"{new_run_dir(spark, 'rawlog')}/fiscal_data"
+    append_jsonl_gz_text(fiscal.where(is_json_object(F.col("body"))).select("body"), log_dir)
+    back = read_jsonl(spark, log_dir, FISCAL_BODY)
+    return back.select(F.col("key"), F.col("totalSum").alias("total_sum"),
+                       R.items_struct(F.col("items")).alias("items"))

@@ -5,16 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import sys
 import tempfile
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from kassa.session import build_session  # noqa: E402
+from kassa.session import build_session
 
 TABLES = ["page_log", "fiscal_log", "check_headers", "check_lines", "name_vectors"]
 
