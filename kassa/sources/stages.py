@@ -24,3 +24,16 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back."""
     write_stage(df, path)
     return read_stage(df.sparkSession, path)
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back.
+
+    Iterative jobs call this once per round: reading back a written table
+    truly forgets the plan that built it, so each round plans in constant
+    time, and a lost executor costs at most one round.
+    """
+    from kassa.session import new_run_dir
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
