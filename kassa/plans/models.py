@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.labels import sentinel_to_null
 from kassa.operators import density as D
+from kassa.operators.embed import extend_vectors
 from kassa.operators import items as It
 from kassa.operators import manifold as Mf
 from kassa.operators import neighbors as N
@@ -93,3 +94,13 @@ def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = _fuzzy(pts).checkpoint(eager=True)
     reduced = Mf.layout(pts, graph, dims=LAYOUT_DIMS).select("item", F.col("y").alias("vec"))
     return cluster_points(reduced.checkpoint(eager=True))
+
+
+def embed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vector table extended with hashed-trigram vectors for every
+    distinct line item it lacks."""
+    names = all_line_items(spark, tables_dir).select("item")
+    dim = I.name_vectors(spark, tables_dir).where(F.col("embeddings").isNotNull()).select(
+        F.size("embeddings").alias("d")).first()
+    return extend_vectors(I.name_vectors(spark, tables_dir), names, dim=dim["d"] if dim else 32,
+                          prompt="clustering:")
