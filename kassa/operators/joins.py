@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.sources.stages import materialize
+
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
 
@@ -82,6 +84,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
+    # Written once, the lookup side is measured and joined without being
+    # computed twice from its (possibly large) source.
+    lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), key, how)
 
