@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 Instead the rows are range-partitioned and sorted once, each row is tagged
 with its partition and its position inside it, the tagged rows are
-checkpointed into the shared work folder (so a recomputed partition can
-never renumber), and per-partition counts -- one small row per partition --
+written to the shared work folder (so a recomputed partition can never
+renumber), and per-partition counts -- one small row per partition --
 give each partition's starting offset through a broadcast join.
 """
 
@@ -13,17 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.sources.stages import materialize
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` with a dense 0-based ``name`` column following ``order``.
 
     Rows equal on every ordering column get consecutive numbers.  The
-    session needs a checkpoint folder (``spark.checkpoint.dir``).
+    session needs a shared work folder (``spark.checkpoint.dir``).
     """
-    tagged = (df.orderBy(*order)
-              .select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_mono"))
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order)
+                         .select("*", F.spark_partition_id().alias("_part"),
+                                 F.monotonically_increasing_id().alias("_mono")), "numbering")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                           F.min("_mono").alias("_base"))
     # One row per partition: the window below is bounded by the partition count.
