@@ -81,8 +81,8 @@ def label_dictionary(labels: DataFrame, column: str = "item_type") -> DataFrame:
 
 def encode_labels(items: DataFrame) -> DataFrame:
     """``item, item_type, label_code``: the label's number, or -1 unlabelled."""
-    codes = label_dictionary(items)
-    joined = items.join(F.broadcast(codes), items["item_type"] == codes["label"], "left")
+    codes = label_dictionary(items).withColumnRenamed("label", "item_type")
+    joined = lookup_join(items, codes, "item_type", "left")
     return joined.select("item", "item_type",
                          F.coalesce(F.col("label_code"), F.lit(-1)).cast("int").alias("label_code"))
 

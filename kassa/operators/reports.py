@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.labels import sentinel_to_null
 from kassa.functions.timestamps import parse_iso_local
+from kassa.operators.joins import lookup_join
 from kassa.operators.receipts import (brand_mentions, current_fiscal, fiscal_records,
                                       listings)
 from kassa.sources.logs import parse_fiscal, parse_pages, valid_pages
@@ -124,12 +125,12 @@ def new_keys_per_run(page_log: DataFrame) -> DataFrame:
     """Per run: keys listed, keys no earlier run listed, and re-listed keys.
 
     Runs are ordered by their earliest fetch (ties by run_id); the run
-    table has one row per run and is broadcast.
+    table has one row per run and is broadcast when its measured size fits.
     """
     pages = valid_pages(page_log)
     runs = pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
     keys = listings(page_log).select("run_id", "key").distinct()
-    first = (keys.join(F.broadcast(runs), "run_id")
+    first = (lookup_join(keys, runs, "run_id", "inner")
              .groupBy("key").agg(F.min(F.struct("run_start", "run_id")).alias("f"))
              .groupBy(F.col("f.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("new_keys")))
     listed = keys.groupBy("run_id").agg(F.count(F.lit(1)).alias("listed"))
