@@ -31,3 +31,14 @@ def append_jsonl_gz_text(bodies: DataFrame, log_dir: str, column: str = "body")
     """
     one_line = F.regexp_replace(F.col(column), r"[\r\n]+", " ").alias("value")
     bodies.select(one_line).write.mode("append").option("compression", "gzip").text(log_dir)
+
+
+def read_raw_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+    """A raw JSON-lines log (gzip or plain) as one ``body`` text per line.
+
+    Lines are kept as text, so invalid or truncated lines survive to be
+    quarantined by the parsers in ``kassa.sources.logs`` instead of failing
+    the read.  Gzip files are not splittable: land many files, or repartition
+    after this scan.
+    """
+    return spark.read.text(log_dir).withColumnRenamed("value", "body")

@@ -64,3 +64,18 @@ def test_argmax_cluster(spark):
     got = [r[0] for r in spark.createDataFrame(rows, "v array<float>")
            .select(argmax_cluster(F.col("v"))).collect()]
     assert got == [1, 0, -1]
+
+
+def test_raw_log_round_trip(spark, odd):
+    import tempfile
+
+    from kassa.plans import inputs as I
+    from kassa.sources.rawlog import append_jsonl_gz_text, read_raw_lines
+
+    folder = tempfile.mkdtemp(prefix="kassa-rawlog-") + "/log"
+    bodies = I.fiscal_log(spark, odd).select("body")
+    append_jsonl_gz_text(bodies, folder)
+    append_jsonl_gz_text(bodies, folder)
+    back = read_raw_lines(spark, folder)
+    assert back.count() == 2 * bodies.count()
+    assert back.exceptAll(bodies.unionAll(bodies)).count() == 0
