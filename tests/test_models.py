@@ -164,3 +164,19 @@ def test_exact_knn_blocks_agree(spark, sf0001):
     assert_same_rows(many, one, rel=1e-9)
     forest_ok = D.spanning_forest(N.exact_knn(pts, 5).withColumnRenamed("distance", "weight"))
     assert forest_ok.count() > 0
+
+
+def test_trigram_vectors_are_unit_and_spelling_aware(spark):
+    from kassa.operators.embed import extend_vectors, hashed_trigram_vectors
+    names = spark.createDataFrame([("Молоко 1л",), ("МОЛОКО 1л",), ("Молоко 2л",), ("Шампунь",),
+                                   (None,)], "item string")
+    vecs = {r["item"]: np.array(r["embeddings"]) for r in hashed_trigram_vectors(names).collect()}
+    assert len(vecs) == 4
+    assert all(abs(np.linalg.norm(v) - 1) < 1e-5 for v in vecs.values())
+    assert np.allclose(vecs["Молоко 1л"], vecs["МОЛОКО 1л"])
+    near = np.linalg.norm(vecs["Молоко 1л"] - vecs["Молоко 2л"])
+    far = np.linalg.norm(vecs["Молоко 1л"] - vecs["Шампунь"])
+    assert near < far
+    known = spark.createDataFrame([("Шампунь", [1.0] + [0.0] * 31)], "item string, embeddings array<float>")
+    table = {r["item"]: r["embeddings"] for r in extend_vectors(known, names).collect()}
+    assert table["Шампунь"][0] == 1.0 and len(table) == 4
