@@ -10,17 +10,22 @@ from kassa.operators import impute as M
 from kassa.operators import items as It
 from kassa.operators import quality as Q
 from kassa.plans import inputs as I
-from kassa.plans.lines import all_line_items
+from kassa.plans.lines import LINE_INPUTS, all_line_items
 from kassa.session import new_run_dir
-from kassa.sources.stages import stage
+from kassa.sources.stages import reusable_stage, stage
+from kassa.sources.tables import table_path
 
 PROFILED_COLUMNS = ["item_quantity", "item_price"]
 
 
 def embedded_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every named line with its item's vector; written as a stage."""
-    emb = It.embedded_line_items(all_line_items(spark, tables_dir), I.name_vectors(spark, tables_dir))
-    return stage(emb, f"{new_run_dir(spark, 'embedded')}/embedded_line_items")
+    """Every named line with its item's vector; written as a stage, built
+    once per set of input files."""
+    def build() -> DataFrame:
+        return It.embedded_line_items(all_line_items(spark, tables_dir),
+                                      I.name_vectors(spark, tables_dir))
+    inputs = [table_path(tables_dir, t) for t in LINE_INPUTS + ["name_vectors"]]
+    return reusable_stage(spark, "embedded_line_items", inputs, build)
 
 
 def embedded_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:

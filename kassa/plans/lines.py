@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import unify as U
 from kassa.plans import inputs as I
-from kassa.session import new_run_dir
-from kassa.sources.stages import stage
+from kassa.sources.stages import reusable_stage
+from kassa.sources.tables import table_path
 
 
 def scraped_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,8 +26,17 @@ def tabular_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.tabular_line_items(I.check_headers(spark, tables_dir), I.check_lines(spark, tables_dir))
 
 
+LINE_INPUTS = ["page_log", "fiscal_log", "check_headers", "check_lines"]
+
+
 def all_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both sources unified and numbered; written as the line-item stage."""
-    lines = U.all_line_items(scraped_line_items(spark, tables_dir),
-                             tabular_line_items(spark, tables_dir))
-    return stage(lines, f"{new_run_dir(spark, 'lines')}/all_line_items")
+    """Both sources unified and numbered; written as the line-item stage.
+
+    The stage is built once per set of input files and read back by every
+    later job over the same inputs.
+    """
+    def build() -> DataFrame:
+        return U.all_line_items(scraped_line_items(spark, tables_dir),
+                                tabular_line_items(spark, tables_dir))
+    inputs = [table_path(tables_dir, t) for t in LINE_INPUTS]
+    return reusable_stage(spark, "all_line_items", inputs, build)

@@ -37,3 +37,45 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every input file's path, length and modification time."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """The stage ``name`` for these exact input files, built at most once.
+
+    Like an asset materialization: the stage is written below the shared
+    work folder under a digest of the inputs (paths, sizes, modification
+    times) and the package version; later jobs over unchanged inputs read
+    the written stage instead of recomputing it.  ``build`` returns the
+    stage's DataFrame.
+    """
+    from kassa import __version__
+    from kassa.session import work_root
+
+    digest = _input_fingerprint(spark, inputs)
+    path = f"{work_root(spark)}/kassa-stages/{name}-{__version__}-{digest}"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        write_stage(build(), path)
+    return read_stage(spark, path)
