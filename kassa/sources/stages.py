@@ -62,20 +62,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _code_digest() -> str:
+    """A digest of this package's source, so a code change never reuses a
+    stage written by older code."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode("utf-8"))
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
     """The stage ``name`` for these exact input files, built at most once.
 
     Like an asset materialization: the stage is written below the shared
     work folder under a digest of the inputs (paths, sizes, modification
-    times) and the package version; later jobs over unchanged inputs read
+    times) and of the package source; later jobs over unchanged inputs read
     the written stage instead of recomputing it.  ``build`` returns the
     stage's DataFrame.
     """
-    from kassa import __version__
     from kassa.session import work_root
 
     digest = _input_fingerprint(spark, inputs)
-    path = f"{work_root(spark)}/kassa-stages/{name}-{__version__}-{digest}"
+    path = f"{work_root(spark)}/kassa-stages/{name}-{_code_digest()}-{digest}"
     if not _exists(spark, f"{path}/_SUCCESS"):
-        write_stage(build(), path)
+        # Write aside, then publish with one rename: a concurrent job either
+        # sees no stage or a complete one.  If another job published first,
+        # its stage is used and this run's copy is removed.
+        import uuid
+        tmp = f"{path}.partial-{uuid.uuid4().hex[:8]}"
+        write_stage(build(), tmp)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
+        fs = dst.getFileSystem(conf)
+        if not fs.rename(src, dst):
+            fs.delete(src, True)
     return read_stage(spark, path)
