@@ -29,7 +29,7 @@ def embedded_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedded_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One representative line per item with a vector, as originally computed."""
+    """One representative line (lowest basket_id) per item with a vector."""
     return It.embedded_line_items_literal(all_line_items(spark, tables_dir),
                                           I.name_vectors(spark, tables_dir))
 
@@ -115,6 +115,6 @@ def imputation_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def cleaned_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned table as originally computed: labelled representatives only."""
+    """The cleaned table in literal mode: labelled representatives only, nothing filled."""
     lit = embedded_line_items_literal(spark, tables_dir)
     return lit.where(sentinel_to_null(F.col("item_type")).isNotNull())

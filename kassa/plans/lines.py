@@ -16,7 +16,7 @@ def scraped_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scraped_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """API lines with rerun copies multiplying, as the original pipeline did."""
+    """API lines without deduplication: rerun copies of receipts and records multiply."""
     return U.scraped_line_items_literal(I.page_log(spark, tables_dir),
                                         I.fiscal_log(spark, tables_dir))
 
