@@ -20,8 +20,10 @@ from kassa.operators import receipts as R
 from kassa.operators import reports as Rep
 from kassa.operators.unify import _api_lines
 from kassa.schemas import FISCAL_BODY, PAGE_BODY
-from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, read_batches, read_log_stream,
-                                  run_to_completion, write_batch)
+from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, compact, read_batches,
+                                  read_log_stream, run_to_completion, write_batch)
+
+COMPACT_EVERY = 50
 
 RECEIPT_LOG = T.StructType([
     T.StructField("key", T.StringType()),
@@ -137,25 +139,47 @@ def _fiscal_metrics_batch(fiscal: DataFrame) -> DataFrame:
         F.count_if(ok).alias("fiscal_records"), F.count_if(~ok).alias("invalid_fiscal"))
 
 
+# --- folds: the associative aggregate of each log --------------------------
+
+def _fold_receipts(log: DataFrame) -> DataFrame:
+    return log.groupBy("key").agg(F.min("first").alias("first"),
+                                  F.sum("listings").cast("long").alias("listings"))
+
+
+def _fold_fiscal(log: DataFrame) -> DataFrame:
+    return log.groupBy("key").agg(F.max("latest").alias("latest"),
+                                  F.sum("records").cast("long").alias("records"))
+
+
+def _fold_brands(log: DataFrame) -> DataFrame:
+    return log.groupBy("brand_id").agg(F.min("b").alias("b"))
+
+
+def _append(spark: SparkSession, folders: "StreamFolders", name: str, rows: DataFrame,
+            batch_id: int, schema: T.StructType, fold, compact_every: int) -> None:
+    """Write a batch to log ``name``; every ``compact_every`` batches, fold
+    the log so far into a snapshot."""
+    write_batch(rows, folders.log(name), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, folders.log(name), schema, fold, batch_id)
+
+
 # --- folded views ----------------------------------------------------------
 
 def receipts_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    log = read_batches(spark, folders.log("receipts"), RECEIPT_LOG)
-    agg = log.groupBy("key").agg(F.min("first").alias("first"), F.sum("listings").alias("listings"))
+    agg = _fold_receipts(read_batches(spark, folders.log("receipts"), RECEIPT_LOG))
     return agg.select("key", *[F.col(f"first.{c}").alias(c) for c in R.RECEIPT_FIELDS[1:]],
                       F.col("first.fetched_at").alias("first_fetched_at"),
                       F.col("listings").cast("long").alias("listings"))
 
 
 def brands_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    log = read_batches(spark, folders.log("brands"), BRAND_LOG)
-    return (log.groupBy("brand_id").agg(F.min("b").alias("b"))
+    return (_fold_brands(read_batches(spark, folders.log("brands"), BRAND_LOG))
             .select("brand_id", "b.name", "b.description"))
 
 
 def fiscal_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    log = read_batches(spark, folders.log("fiscal"), FISCAL_STATE)
-    agg = log.groupBy("key").agg(F.max("latest").alias("latest"), F.sum("records").alias("records"))
+    agg = _fold_fiscal(read_batches(spark, folders.log("fiscal"), FISCAL_STATE))
     rec = F.from_json("latest.body", FISCAL_BODY)
     return agg.select("key", F.col("latest.fetched_at").alias("fetched_at"),
                       rec["dateTime"].alias("date_time"), rec["totalSum"].alias("total_sum"),
@@ -176,11 +200,13 @@ def _quarantine(folders: StreamFolders, name: str, invalid: DataFrame, batch_id:
 
 
 def ingest_pages_incremental(spark: SparkSession, page_source: str, folders: StreamFolders,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Fold landed pages into the receipts table; returns the table."""
     def fold(batch: DataFrame, batch_id: int) -> None:
         _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        write_batch(_receipt_batch(batch), folders.log("receipts"), batch_id)
+        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
+                RECEIPT_LOG, _fold_receipts, compact_every)
 
     stream = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(fold), folders.checkpoint("pages"))
@@ -188,13 +214,15 @@ def ingest_pages_incremental(spark: SparkSession, page_source: str, folders: Str
 
 
 def stream_fiscal_upsert(spark: SparkSession, fiscal_source: str, folders: StreamFolders,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge fiscal lookups into the fiscal table; the newest record wins."""
     def fold(batch: DataFrame, batch_id: int) -> None:
         rec = F.from_json("body", FISCAL_BODY)
         bad = ~(is_json_object(F.col("body")) & rec["key"].isNotNull())
         _quarantine(folders, "fiscal", batch.where(bad), batch_id)
-        write_batch(_fiscal_batch(batch), folders.log("fiscal"), batch_id)
+        _append(batch.sparkSession, folders, "fiscal", _fiscal_batch(batch), batch_id,
+                FISCAL_STATE, _fold_fiscal, compact_every)
 
     stream = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(fold), folders.checkpoint("fiscal"))
@@ -219,13 +247,15 @@ def stream_run_metrics(spark: SparkSession, page_source: str, fiscal_source: str
 
 
 def stream_daily_receipt_counts(spark: SparkSession, page_source: str, folders: StreamFolders,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep daily receipt counts current; each key counts once, on the day of
     its earliest-fetched listing.  The small daily table is rewritten after
     every batch from the folded receipts."""
     def fold(batch: DataFrame, batch_id: int) -> None:
         _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        write_batch(_receipt_batch(batch), folders.log("receipts"), batch_id)
+        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
+                RECEIPT_LOG, _fold_receipts, compact_every)
         daily = Rep.daily_receipt_counts(receipts_view(batch.sparkSession, folders))
         daily.write.mode("overwrite").parquet(folders.table("daily_receipt_counts"))
 
@@ -235,20 +265,24 @@ def stream_daily_receipt_counts(spark: SparkSession, page_source: str, folders:
 
 
 def stream_line_items(spark: SparkSession, page_source: str, fiscal_source: str,
-                      folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
+                      folders: StreamFolders, max_files_per_trigger: int | None = None,
+        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Maintain the API line items as pages and fiscal records land, in any
     order: receipts, brands and current fiscal records are folded from
     their logs, and a newer record replaces a key's lines."""
     def fold_pages(batch: DataFrame, batch_id: int) -> None:
         _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        write_batch(_receipt_batch(batch), folders.log("receipts"), batch_id)
-        write_batch(_brand_batch(batch), folders.log("brands"), batch_id)
+        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
+                RECEIPT_LOG, _fold_receipts, compact_every)
+        _append(batch.sparkSession, folders, "brands", _brand_batch(batch), batch_id,
+                BRAND_LOG, _fold_brands, compact_every)
 
     def fold_fiscal(batch: DataFrame, batch_id: int) -> None:
         rec = F.from_json("body", FISCAL_BODY)
         bad = ~(is_json_object(F.col("body")) & rec["key"].isNotNull())
         _quarantine(folders, "fiscal", batch.where(bad), batch_id)
-        write_batch(_fiscal_batch(batch), folders.log("fiscal"), batch_id)
+        _append(batch.sparkSession, folders, "fiscal", _fiscal_batch(batch), batch_id,
+                FISCAL_STATE, _fold_fiscal, compact_every)
 
     pages = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
     fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)

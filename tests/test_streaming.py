@@ -54,9 +54,11 @@ def test_receipts_survive_restarts(spark, odd, landed):
     folders = J.StreamFolders(os.path.join(root, "work"))
     for upto in (2, 2, 4, 5):
         _land(pages, src, upto)
-        got = J.ingest_pages_incremental(spark, _stream_dir(src), folders, max_files_per_trigger=1)
+        got = J.ingest_pages_incremental(spark, _stream_dir(src), folders, max_files_per_trigger=1,
+                                         compact_every=2)
     expected = R.land_receipts(I.page_log(spark, odd))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+    assert os.path.isdir(os.path.join(folders.log("receipts") + "__compacted", "upto=3"))
 
 
 def test_fiscal_newest_record_wins_across_restarts(spark, odd, landed):
@@ -65,7 +67,8 @@ def test_fiscal_newest_record_wins_across_restarts(spark, odd, landed):
     folders = J.StreamFolders(os.path.join(root, "work"))
     for upto in (1, 3, 5):
         _land(list(reversed(fiscal)), src, upto)
-        got = J.stream_fiscal_upsert(spark, _stream_dir(src), folders, max_files_per_trigger=2)
+        got = J.stream_fiscal_upsert(spark, _stream_dir(src), folders, max_files_per_trigger=1,
+                                     compact_every=3)
     expected = R.land_fiscal(I.fiscal_log(spark, odd))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
@@ -77,7 +80,8 @@ def test_lines_daily_and_metrics_after_restarts(spark, odd, landed):
     for upto in (3, 5):
         _land(pages, psrc, upto)
         _land(fiscal, fsrc, 5 - upto + 1 if upto < 5 else 5)
-        lines = J.stream_line_items(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1)
+        lines = J.stream_line_items(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1,
+                                    compact_every=2)
         metrics = J.stream_run_metrics(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1)
     daily = J.stream_daily_receipt_counts(spark, _stream_dir(psrc),
                                           J.StreamFolders(os.path.join(root, "daily")), 2)
