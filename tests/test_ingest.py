@@ -25,3 +25,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(spark_rows(job(spark, tables_dir)), duck_rows(tables_dir, sql))
+
+
+def test_reingestion_changes_nothing_but_counts(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from kassa.operators import receipts as R
+    from kassa.operators import unify as U
+    from kassa.plans import inputs as I
+
+    pages, fiscal = I.page_log(spark, sf0001), I.fiscal_log(spark, sf0001)
+    twice_pages, twice_fiscal = pages.unionAll(pages), fiscal.unionAll(fiscal)
+    once = R.land_receipts(pages)
+    again = R.land_receipts(twice_pages)
+    doubled = once.withColumn("listings", F.col("listings") * 2)
+    assert_same_rows(spark_rows(again), spark_rows(doubled))
+    assert_same_rows(spark_rows(U.scraped_line_items(twice_pages, twice_fiscal)),
+                     spark_rows(U.scraped_line_items(pages, fiscal)))
+    literal = U.scraped_line_items_literal(twice_pages, twice_fiscal).count()
+    assert literal == 4 * U.scraped_line_items_literal(pages, fiscal).count()
