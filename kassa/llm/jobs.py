@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from kassa.llm import chat
 from kassa.llm.decontaminate import find_contamination
+from kassa.llm.expressions import total
 from kassa.llm.licenses import find_licenses
 from kassa.llm.packing import pack_sequences
 from kassa.llm.private_data import find_private_data
 from kassa.llm.quality import MEASURES, judge_quality
+from kassa.llm.repeats import remove_repeats
+from kassa.llm.scoring import score_texts
 from kassa.llm.secrets import find_secrets
 from kassa.llm.simhash import near_duplicate_groups
 from kassa.llm.texts import sha256_of_joined, span_strings
@@ -41,6 +44,19 @@ def _span_columns(spans: Column, kinds: list[str]) -> list[Column]:
             F.array_join(span_strings(spans), ",").alias("spans")]
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and what is left."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"))
+    gone = total(F.transform("removed", lambda s: s["end"] - s["start"]))
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from the corpus."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in its training sequence."""
     pieces = pack_sequences(read_table(spark, tables_dir, "documents"), tokenizer_path())
