@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time, optional fraction, optional UTC offset or Z.
 ISO_LOCAL = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?"
-             r"(Z|[+-]\d{2}:?\d{2})?$")
-OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+             r"(Z|[+-]\d{2}:?\d{2})?\z")
+OFFSET = r"(Z|[+-]\d{2}:?\d{2})\z"
 
 # The CSV export: date, a space or T, time, optional fraction of <= 6 digits.
-EXPORT_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EXPORT_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _fail_unparsed(text: Column, parsed: Column, what: str) -> Column:

@@ -90,7 +90,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), key, how)
 
-    hot = hot_keys(facts, key, share=hot_share).withColumn("_hot", F.lit(True))
+    # Both sides must salt the same keys, so the sample is taken only once.
+    hot = materialize(hot_keys(facts, key, share=hot_share), "hot-keys").withColumn("_hot", F.lit(True))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
     salted_facts = (facts.join(F.broadcast(hot), key, "left")
                     .withColumn("_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(salt_buckets)))

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.functions.json import is_json_object
 from kassa.functions.labels import sentinel_to_null
 from kassa.functions.timestamps import parse_iso_local
 from kassa.operators.joins import lookup_join
 from kassa.operators.receipts import (brand_mentions, current_fiscal, fiscal_records,
                                       listings)
-from kassa.sources.logs import parse_fiscal, parse_pages, valid_pages
+from kassa.sources.logs import parse_pages, valid_pages
 
 
 def _spend() -> F.Column:
@@ -203,9 +204,10 @@ def ingest_metrics(page_log: DataFrame, fiscal_log: DataFrame) -> DataFrame:
         F.count_if(~F.col("valid")).alias("invalid_pages"),
         F.sum(F.when(F.col("valid") & F.col("page.receipts").isNotNull(),
                      F.size("page.receipts")).otherwise(0)).cast("long").alias("receipts"))
-    fiscal = parse_fiscal(fiscal_log).groupBy("run_id").agg(
-        F.count_if(F.col("valid")).alias("fiscal_records"),
-        F.count_if(~F.col("valid")).alias("invalid_fiscal"))
+    readable = is_json_object(F.col("body"))
+    fiscal = fiscal_log.groupBy("run_id").agg(
+        F.count_if(readable).alias("fiscal_records"),
+        F.count_if(~readable).alias("invalid_fiscal"))
     joined = pages.join(fiscal, "run_id", "full")
     return joined.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
                                      ["pages", "invalid_pages", "receipts", "fiscal_records",

@@ -77,7 +77,8 @@ def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _clustered_items(spark: SparkSession, tables_dir: str):
     emb = embedded_line_items(spark, tables_dir)
-    return emb, M.stand_in_clusters(emb)
+    labels = It.item_labels(emb.select("basket_id", "item", "item_type")).select("item", "item_type")
+    return emb, M.clusters_from_vectors(labels, I.name_vectors(spark, tables_dir))
 
 
 def cluster_majority(spark: SparkSession, tables_dir: str) -> DataFrame:

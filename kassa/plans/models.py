@@ -35,7 +35,7 @@ def approx_knn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fuzzy(pts: DataFrame) -> DataFrame:
-    return Mf.fuzzy_graph(N.knn(pts, LAYOUT_NEIGHBORS - 1), LAYOUT_NEIGHBORS)
+    return Mf.fuzzy_graph(N.exact_knn(pts, LAYOUT_NEIGHBORS - 1), LAYOUT_NEIGHBORS)
 
 
 def fuzzy_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,19 +71,19 @@ def reduce_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mutual_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutual-reachability weights on the 30-neighbour graph."""
-    return D.mutual_reachability(N.knn(_points(spark, tables_dir), DENSITY_SAMPLES))
+    return D.mutual_reachability(N.exact_knn(_points(spark, tables_dir), DENSITY_SAMPLES))
 
 
 def spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum spanning forest of the mutual-reachability graph."""
     pts = _points(spark, tables_dir)
-    mr = D.mutual_reachability(N.knn(pts, DENSITY_SAMPLES)).checkpoint(eager=True)
+    mr = D.mutual_reachability(N.exact_knn(pts, DENSITY_SAMPLES)).checkpoint(eager=True)
     return D.spanning_forest(mr, pts.select("item"))
 
 
 def cluster_points(pts: DataFrame, min_cluster_size: int = MIN_CLUSTER_SIZE) -> DataFrame:
     """``item, cluster`` density clusters of ``item, vec`` points."""
-    mr = D.mutual_reachability(N.knn(pts, DENSITY_SAMPLES)).checkpoint(eager=True)
+    mr = D.mutual_reachability(N.exact_knn(pts, DENSITY_SAMPLES)).checkpoint(eager=True)
     forest = D.spanning_forest(mr, pts.select("item")).checkpoint(eager=True)
     return D.density_clusters(forest, pts.select("item"), min_cluster_size)
 

@@ -144,9 +144,7 @@ WITH p AS (
 f AS (
   SELECT run_id, count(*) FILTER (WHERE ok) AS fiscal_records,
          count(*) FILTER (WHERE NOT ok) AS invalid_fiscal
-  FROM (SELECT run_id,
-               CASE WHEN {IS_OBJECT} THEN (body ->> 'key') IS NOT NULL ELSE false END AS ok
-        FROM fiscal_log) GROUP BY run_id)
+  FROM (SELECT run_id, {IS_OBJECT} AS ok FROM fiscal_log) GROUP BY run_id)
 SELECT coalesce(p.run_id, f.run_id) AS run_id, coalesce(pages, 0) AS pages,
        coalesce(invalid_pages, 0) AS invalid_pages, CAST(coalesce(receipts, 0) AS BIGINT) AS receipts,
        coalesce(fiscal_records, 0) AS fiscal_records, coalesce(invalid_fiscal, 0) AS invalid_fiscal

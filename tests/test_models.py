@@ -151,7 +151,7 @@ def test_too_few_points_are_all_noise(spark):
 
 def test_layout_shape(spark, sf0001):
     pts = N.points(I.name_vectors(spark, sf0001))
-    graph = Mf.fuzzy_graph(N.knn(pts, 14), 15)
+    graph = Mf.fuzzy_graph(N.exact_knn(pts, 14), 15)
     y = Mf.layout(pts, graph, dims=8, rounds=3).collect()
     assert len(y) == pts.count()
     assert all(len(r["y"]) == 8 and all(math.isfinite(v) for v in r["y"]) for r in y)
