@@ -96,11 +96,15 @@ def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_points(reduced.checkpoint(eager=True))
 
 
+def cluster_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, labelled share and majority share of each density cluster."""
+    return D.cluster_purity(density_clusters(spark, tables_dir), I.check_lines(spark, tables_dir))
+
+
 def embed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector table extended with hashed-trigram vectors for every
     distinct line item it lacks."""
     names = all_line_items(spark, tables_dir).select("item")
     dim = I.name_vectors(spark, tables_dir).where(F.col("embeddings").isNotNull()).select(
         F.size("embeddings").alias("d")).first()
-    return extend_vectors(I.name_vectors(spark, tables_dir), names, dim=dim["d"] if dim else 32,
-                          prompt="clustering:")
+    return extend_vectors(I.name_vectors(spark, tables_dir), names, dim=dim["d"] if dim else 32)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from kassa.functions.json import is_json_object
 from kassa.functions.timestamps import parse_export_datetime, parse_iso_local
+from kassa.operators.density import cluster_purity
+from kassa.operators.embed import hashed_trigram_vectors
 from kassa.operators.joins import lookup_join
 from kassa.operators.neighbors import approx_knn, exact_knn
 from kassa.operators.reports import ingest_metrics
@@ -71,3 +73,19 @@ def test_approximate_lists_are_full(spark):
     pts = spark.createDataFrame(rows, "item string, vec array<double>")
     counts = approx_knn(pts, 10, cell_size=40, probes=1).groupBy("item").count().collect()
     assert len(counts) == 405 and {r["count"] for r in counts} == {10}
+
+
+def test_unrelated_names_have_unrelated_vectors(spark):
+    names = spark.createDataFrame([("Молоко 3,2%",), ("Молоко 2,5%",), ("Gel",), ("",), (None,)], "item string")
+    v = {r["item"]: r["embeddings"] for r in hashed_trigram_vectors(names).collect()}
+    near = lambda a, b: sum(x * y for x, y in zip(v[a], v[b]))
+    assert len(v) == 4
+    assert near("Молоко 3,2%", "Молоко 2,5%") > 0.4 > abs(near("Молоко 3,2%", "Gel"))
+
+
+def test_cluster_purity(spark):
+    clusters = spark.createDataFrame([("a", 0), ("b", 0), ("c", 0), ("d", 0), ("e", -1)], "item string, cluster int")
+    lines = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("c", "y"), ("e", None),
+                                   ("d", "Не определена")], "name string, category string")
+    found = {r["cluster"]: tuple(r)[1:] for r in cluster_purity(clusters, lines).collect()}
+    assert found == {0: (4, 0.75, "x", 2 / 3), -1: (1, 0.0, None, None)}
