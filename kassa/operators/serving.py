@@ -50,6 +50,22 @@ def receipt_details(receipts: DataFrame, brands: DataFrame, fiscal: DataFrame) -
         F.coalesce(F.col("_has"), F.lit(False)).alias("has_fiscal"))
 
 
+def receipts_by_id(receipts: DataFrame, brands: DataFrame, fiscal: DataFrame,
+                   ids: DataFrame) -> DataFrame:
+    """Details of the receipts that ``ids`` (column ``receipt_id``) names.
+
+    One row per distinct non-null id, compared exactly; ``found`` is false and
+    all details are null where no such receipt exists.
+    """
+    asked = ids.select("receipt_id").where(F.col("receipt_id").isNotNull()).distinct()
+    keys = asked.select(F.col("receipt_id").alias("key"))
+    details = receipt_details(receipts.join(keys, "key", "left_semi"), brands,
+                              fiscal.join(keys, "key", "left_semi"))
+    found = details.withColumnRenamed("key", "receipt_id").withColumn("found", F.lit(True))
+    return asked.join(found, "receipt_id", "left").select(
+        "receipt_id", F.coalesce("found", F.lit(False)).alias("found"), *details.columns[1:])
+
+
 def _newest_first() -> list[F.Column]:
     return [F.col("created_at").desc_nulls_last(), F.col("key").asc()]
 

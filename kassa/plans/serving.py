@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import receipts as R
 from kassa.operators import serving as S
 from kassa.plans import inputs as I
 
+EXAMPLE_IDS = ("e220a8397b1dcdaf", "910a2dec89025cc1", "910a2dec89025cc1", "910A2DEC89025CC1",
+               "63033b0ca389c35a", "63cbe1e459320dd7", "0000000000000000")
+
 
 def filter_receipts(spark: SparkSession, tables_dir: str, date_from: str | None = "2024-01-01",
                     date_to: str | None = "2024-03-31", inn: str | None = None,
@@ -28,6 +33,14 @@ def receipt_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _details(spark, tables_dir)
 
 
+def receipts_by_id(spark: SparkSession, tables_dir: str, ids: Iterable[str | None] = EXAMPLE_IDS) -> DataFrame:
+    """Details of the given receipts, telling which ids do not exist."""
+    pages = I.page_log(spark, tables_dir)
+    asked = spark.createDataFrame([(i,) for i in ids], "receipt_id string")
+    return S.receipts_by_id(R.land_receipts(pages), R.dedupe_brands(pages),
+                            R.land_fiscal(I.fiscal_log(spark, tables_dir)), asked)
+
+
 def search_receipts(spark: SparkSession, tables_dir: str, query: str = "молоко",
                     limit: int = 50, offset: int = 0) -> DataFrame:
     """Case-insensitive search by brand, till owner or item name, paged."""
