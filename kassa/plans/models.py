@@ -69,6 +69,12 @@ def reduce_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Mf.layout(pts, graph.checkpoint(eager=True), dims=LAYOUT_DIMS)
 
 
+def layout_trustworthiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product name, the share of its layout neighbours that are true ones."""
+    reduced = reduce_embeddings(spark, tables_dir)
+    return Mf.trustworthiness(_points(spark, tables_dir), reduced)
+
+
 def mutual_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutual-reachability weights on the 30-neighbour graph."""
     return D.mutual_reachability(N.exact_knn(_points(spark, tables_dir), DENSITY_SAMPLES))

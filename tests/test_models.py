@@ -149,12 +149,24 @@ def test_too_few_points_are_all_noise(spark):
     assert {r["cluster"] for r in models.cluster_points(pts).collect()} == {-1}
 
 
-def test_layout_shape(spark, sf0001):
-    pts = N.points(I.name_vectors(spark, sf0001))
-    graph = Mf.fuzzy_graph(N.exact_knn(pts, 14), 15)
-    y = Mf.layout(pts, graph, dims=8, rounds=3).collect()
-    assert len(y) == pts.count()
-    assert all(len(r["y"]) == 8 and all(math.isfinite(v) for v in r["y"]) for r in y)
+@pytest.mark.parametrize("block", [4096, 400])
+def test_layout_keeps_more_neighbours_than_its_start(spark, sf0001, block):
+    pts = N.points(spark.read.parquet(f"{sf0001}/name_vectors.parquet")).checkpoint()
+    graph = Mf.fuzzy_graph(N.exact_knn(pts, 14), 15).checkpoint()
+    start = Mf.pca_start(pts).select("item", F.array(*[f"y{k}" for k in range(8)]).alias("y"))
+    kept = lambda reduced: Mf.trustworthiness(pts, reduced).agg(F.avg("share")).first()[0]
+    reduced = Mf.layout(pts, graph, block=block)
+    assert reduced.count() == pts.count()
+    assert kept(reduced) > kept(start)
+
+
+def test_trustworthiness_of_few_points(spark):
+    pts = spark.createDataFrame([("a", [0.0]), ("b", [1.0]), ("c", [5.0])], "item string, vec array<double>")
+    reduced = spark.createDataFrame([("a", [0.0]), ("b", [9.0]), ("c", [1.0])], "item string, y array<double>")
+    shares = lambda k, p, r: {x["item"]: x["share"] for x in Mf.trustworthiness(p, r, k).collect()}
+    assert shares(15, pts, reduced) == {"a": 1.0, "b": 1.0, "c": 1.0}
+    assert shares(1, pts, reduced) == {"a": 0.0, "b": 0.0, "c": 0.0}
+    assert shares(15, pts.limit(1), reduced.limit(1)) == {"a": None}
 
 
 def test_exact_knn_blocks_agree(spark, sf0001):
