@@ -143,6 +143,28 @@ def test_density_clusters_recover_planted_blobs(spark):
     assert len(clusters) == 4
 
 
+def test_density_clusters_differ_in_density_and_nest(spark):
+    # Made-up points for the test: a tight pair of groups side by side, a loose group far off, strays.
+    rng = np.random.default_rng(5)
+    groups = {"a": (0.0, 0.05), "b": (1.0, 0.05), "c": (40.0, 1.5)}
+    rows = [(f"{g}{i:03d}", [at + x for x in rng.normal(0, width, 2).tolist()])
+            for g, (at, width) in groups.items() for i in range(80)]
+    rows += [(f"z{i}", [300.0 + 90 * i, -500.0]) for i in range(3)]
+    pts = spark.createDataFrame(rows, "item string, vec array<double>")
+    near = N.exact_knn(pts, len(rows) - 1).withColumnRenamed("distance", "weight").checkpoint()
+    forest = D.spanning_forest(near, pts.select("item")).checkpoint()
+    whole = {r["item"]: r["cluster"] for r in D.density_clusters(forest, pts.select("item"), 30).collect()}
+    common = {}
+    for g in groups:
+        found = [c for item, c in whole.items() if item[0] == g]
+        common[g] = max(set(found), key=found.count)
+        assert common[g] >= 0 and found.count(common[g]) >= 70
+    assert len(set(common.values())) == 3
+    assert all(whole[f"z{i}"] == -1 for i in range(3))
+    banded = D.density_clusters(forest, pts.select("item"), 30, band=60)
+    assert {r["item"]: r["cluster"] for r in banded.collect()} == whole
+
+
 def test_too_few_points_are_all_noise(spark):
     rows = [(f"p{i}", [float(i), 0.0]) for i in range(10)]  # made-up points
     pts = spark.createDataFrame(rows, "item string, vec array<double>")
