@@ -54,7 +54,7 @@ def supervise_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _export_label_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label codes from the export lines alone: each name's first labelled line."""
+    """Label codes from the export lines alone: each name's alphabetically first label."""
     lines = I.check_lines(spark, tables_dir).where(F.col("name").isNotNull())
     labelled = lines.select(F.col("name").alias("item"),
                             sentinel_to_null(F.col("category")).alias("item_type"))
