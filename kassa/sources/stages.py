@@ -6,7 +6,10 @@ stage rather than recomputing the whole chain after a lost executor.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -40,26 +43,22 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
 
 
 def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every input file's path, length and modification time."""
-    import hashlib
+    """A digest of every input file's path, length and modification time.
 
+    Spark lists the files; their content is not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = files.agg(F.count(F.lit(1)), F.bit_xor("h"), F.sum(F.shiftright("h", 20))).first()
+    return "-".join(f"{(x or 0) & (2 ** 64 - 1):x}" for x in row)
+
+
+def _complete_copies(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write has finished."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(pattern) or [])
 
 
 def _code_digest() -> str:
@@ -89,17 +88,8 @@ def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build) ->
 
     digest = _input_fingerprint(spark, inputs)
     path = f"{work_root(spark)}/kassa-stages/{name}-{_code_digest()}-{digest}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        # Write aside, then publish with one rename: a concurrent job either
-        # sees no stage or a complete one.  If another job published first,
-        # its stage is used and this run's copy is removed.
-        import uuid
-        tmp = f"{path}.partial-{uuid.uuid4().hex[:8]}"
-        write_stage(build(), tmp)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
-        fs = dst.getFileSystem(conf)
-        if not fs.rename(src, dst):
-            fs.delete(src, True)
-    return read_stage(spark, path)
+    # Each writer has a folder of its own and Spark marks it last, so jobs
+    # never see part of a stage, also where a rename copies file by file.
+    if not _complete_copies(spark, path):
+        write_stage(build(), f"{path}/{uuid.uuid4().hex}")
+    return read_stage(spark, _complete_copies(spark, path)[0])
