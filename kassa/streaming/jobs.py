@@ -1,8 +1,8 @@
 """Structured Streaming ingest jobs over the landed API logs.
 
 Every job reads its log(s) as a file stream, quarantines invalid lines,
-folds each micro-batch into batch logs (see ``kassa.streaming.logs``) and
-refreshes its output table.  All of them are restartable: stop a job at any
+reduces each micro-batch to one row per key and merges it into a keyed table
+(see ``kassa.streaming.tables``).  All of them are restartable: stop a job at any
 point and start it again with the same folders, and the final table is the
 one a single batch run over the whole log would give.
 """
@@ -20,12 +20,11 @@ from kassa.operators import receipts as R
 from kassa.operators import reports as Rep
 from kassa.operators.unify import _api_lines
 from kassa.schemas import FISCAL_BODY, PAGE_BODY
-from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, compact, read_batches,
-                                  read_log_stream, run_to_completion, write_batch)
+from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, read_log_stream, run_to_completion,
+                                  write_batch)
+from kassa.streaming.tables import KeyedTable
 
-COMPACT_EVERY = 50
-
-RECEIPT_LOG = T.StructType([
+RECEIPTS = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("first", T.StructType([
         T.StructField("fetched_at", T.TimestampType()),
@@ -39,10 +38,11 @@ RECEIPT_LOG = T.StructType([
         T.StructField("total_sum", T.DoubleType()),
     ])),
     T.StructField("listings", T.LongType()),
+    T.StructField("previous_date", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
-FISCAL_STATE = T.StructType([
+FISCAL = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("latest", T.StructType([
         T.StructField("fetched_at", T.TimestampType()),
@@ -53,7 +53,7 @@ FISCAL_STATE = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-BRAND_LOG = T.StructType([
+BRANDS = T.StructType([
     T.StructField("brand_id", T.LongType()),
     T.StructField("b", T.StructType([
         T.StructField("name", T.StringType()),
@@ -62,7 +62,18 @@ BRAND_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-METRICS_LOG = T.StructType([
+DAILY = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("counts", T.StructType([
+        T.StructField("batch", T.LongType()),
+        T.StructField("receipts", T.LongType()),
+        T.StructField("brands", T.LongType()),
+        T.StructField("spend", T.DoubleType()),
+    ])),
+    T.StructField("batch_id", T.LongType()),
+])
+
+METRICS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("pages", T.LongType()),
     T.StructField("invalid_pages", T.LongType()),
@@ -75,15 +86,15 @@ METRICS_LOG = T.StructType([
 
 @dataclass
 class StreamFolders:
-    """Where a streaming job keeps its progress, logs and outputs."""
+    """Where a streaming job keeps its progress, quarantine and tables."""
 
     root: str
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def log(self, name: str) -> str:
-        return f"{self.root}/logs/{name}"
+    def quarantine(self, name: str) -> str:
+        return f"{self.root}/quarantine/{name}"
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -103,7 +114,7 @@ def _receipt_batch(pages: DataFrame) -> DataFrame:
     return ls.groupBy("key").agg(
         F.min(F.struct("fetched_at", "run_id", "page_num", "pos", "brand_id", "created_date",
                        "inn", "kkt_owner", "total_sum")).alias("first"),
-        F.count(F.lit(1)).alias("listings"))
+        F.count(F.lit(1)).alias("listings")).withColumn("previous_date", F.col("first.created_date"))
 
 
 def _brand_batch(pages: DataFrame) -> DataFrame:
@@ -139,156 +150,161 @@ def _fiscal_metrics_batch(fiscal: DataFrame) -> DataFrame:
         F.count_if(ok).alias("fiscal_records"), F.count_if(~ok).alias("invalid_fiscal"))
 
 
-# --- folds: the associative aggregate of each log --------------------------
+# --- tables -----------------------------------------------------------------
+
+def receipts_table(folders: StreamFolders, name: str = "receipts") -> KeyedTable:
+    """``previous_date`` is the purchase date before the row's last change."""
+    return KeyedTable(folders.table(name), "key", RECEIPTS, lambda: [
+        F.min("first").alias("first"), F.sum("listings").alias("listings"),
+        F.min_by("first.created_date", "batch_id").alias("previous_date")])
 
-def _fold_receipts(log: DataFrame) -> DataFrame:
-    return log.groupBy("key").agg(F.min("first").alias("first"),
-                                  F.sum("listings").cast("long").alias("listings"))
 
+def brands_table(folders: StreamFolders) -> KeyedTable:
+    return KeyedTable(folders.table("brands"), "brand_id", BRANDS, lambda: [F.min("b").alias("b")])
 
-def _fold_fiscal(log: DataFrame) -> DataFrame:
-    return log.groupBy("key").agg(F.max("latest").alias("latest"),
-                                  F.sum("records").cast("long").alias("records"))
 
+def fiscal_table(folders: StreamFolders, name: str = "fiscal") -> KeyedTable:
+    return KeyedTable(folders.table(name), "key", FISCAL, lambda: [
+        F.max("latest").alias("latest"), F.sum("records").alias("records")])
 
-def _fold_brands(log: DataFrame) -> DataFrame:
-    return log.groupBy("brand_id").agg(F.min("b").alias("b"))
 
+def metrics_table(folders: StreamFolders, writer: str = "pages") -> KeyedTable:
+    columns = [f.name for f in METRICS.fields[1:-1]]
+    return KeyedTable(folders.table("metrics"), "run_id", METRICS,
+                      lambda: [F.sum(c).alias(c) for c in columns], writer)
 
-def _append(spark: SparkSession, folders: "StreamFolders", name: str, rows: DataFrame,
-            batch_id: int, schema: T.StructType, fold, compact_every: int) -> None:
-    """Write a batch to log ``name``; every ``compact_every`` batches, fold
-    the log so far into a snapshot."""
-    write_batch(rows, folders.log(name), batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, folders.log(name), schema, fold, batch_id)
 
+def daily_table(folders: StreamFolders) -> KeyedTable:
+    """The counts of the newest batch that touched the day."""
+    return KeyedTable(folders.table("daily"), "day", DAILY, lambda: [F.max("counts").alias("counts")])
 
-# --- folded views ----------------------------------------------------------
 
-def receipts_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    agg = _fold_receipts(read_batches(spark, folders.log("receipts"), RECEIPT_LOG))
-    return agg.select("key", *[F.col(f"first.{c}").alias(c) for c in R.RECEIPT_FIELDS[1:]],
-                      F.col("first.fetched_at").alias("first_fetched_at"),
-                      F.col("listings").cast("long").alias("listings"))
+def read_receipts(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    return table.read(spark).select(
+        "key", *[F.col(f"first.{c}").alias(c) for c in R.RECEIPT_FIELDS[1:]],
+        F.col("first.fetched_at").alias("first_fetched_at"), "listings")
 
 
-def brands_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return (_fold_brands(read_batches(spark, folders.log("brands"), BRAND_LOG))
-            .select("brand_id", "b.name", "b.description"))
+def read_brands(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    return table.read(spark).select("brand_id", "b.name", "b.description")
 
 
-def fiscal_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    agg = _fold_fiscal(read_batches(spark, folders.log("fiscal"), FISCAL_STATE))
+def read_fiscal(spark: SparkSession, table: KeyedTable) -> DataFrame:
     rec = F.from_json("latest.body", FISCAL_BODY)
-    return agg.select("key", F.col("latest.fetched_at").alias("fetched_at"),
-                      rec["dateTime"].alias("date_time"), rec["totalSum"].alias("total_sum"),
-                      R.items_struct(rec["items"]).alias("items"),
-                      F.col("records").cast("long").alias("records"))
+    return table.read(spark).select(
+        "key", F.col("latest.fetched_at").alias("fetched_at"), rec["dateTime"].alias("date_time"),
+        rec["totalSum"].alias("total_sum"), R.items_struct(rec["items"]).alias("items"), "records")
 
 
-def metrics_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    log = read_batches(spark, folders.log("metrics"), METRICS_LOG)
-    cols = ["pages", "invalid_pages", "receipts", "fiscal_records", "invalid_fiscal"]
-    return log.groupBy("run_id").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+# --- jobs -------------------------------------------------------------------
 
+def _quarantine_pages(folders: StreamFolders, batch: DataFrame, batch_id: int) -> None:
+    write_batch(batch.where(~is_json_object(F.col("body"))), folders.quarantine("pages"), batch_id)
 
-# --- jobs -------------------------------------------------------------------
 
-def _quarantine(folders: StreamFolders, name: str, invalid: DataFrame, batch_id: int) -> None:
-    write_batch(invalid, folders.log(f"quarantine_{name}"), batch_id)
+def _quarantine_fiscal(folders: StreamFolders, batch: DataFrame, batch_id: int) -> None:
+    keyed = F.from_json("body", FISCAL_BODY)["key"].isNotNull()
+    write_batch(batch.where(~(is_json_object(F.col("body")) & keyed)), folders.quarantine("fiscal"), batch_id)
 
 
 def ingest_pages_incremental(spark: SparkSession, page_source: str, folders: StreamFolders,
-                             max_files_per_trigger: int | None = None,
-        compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Fold landed pages into the receipts table; returns the table."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
-                RECEIPT_LOG, _fold_receipts, compact_every)
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert landed pages into the receipts table; returns the table."""
+    receipts = receipts_table(folders)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_pages(folders, batch, batch_id)
+        receipts.upsert(_receipt_batch(batch), batch_id)
 
     stream = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
-    run_to_completion(stream.writeStream.foreachBatch(fold), folders.checkpoint("pages"))
-    return receipts_view(spark, folders)
+    run_to_completion(stream.writeStream.foreachBatch(merge), folders.checkpoint("pages"))
+    return read_receipts(spark, receipts)
 
 
 def stream_fiscal_upsert(spark: SparkSession, fiscal_source: str, folders: StreamFolders,
-                         max_files_per_trigger: int | None = None,
-        compact_every: int = COMPACT_EVERY) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge fiscal lookups into the fiscal table; the newest record wins."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        rec = F.from_json("body", FISCAL_BODY)
-        bad = ~(is_json_object(F.col("body")) & rec["key"].isNotNull())
-        _quarantine(folders, "fiscal", batch.where(bad), batch_id)
-        _append(batch.sparkSession, folders, "fiscal", _fiscal_batch(batch), batch_id,
-                FISCAL_STATE, _fold_fiscal, compact_every)
+    fiscal = fiscal_table(folders)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_fiscal(folders, batch, batch_id)
+        fiscal.upsert(_fiscal_batch(batch), batch_id)
 
     stream = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
-    run_to_completion(stream.writeStream.foreachBatch(fold), folders.checkpoint("fiscal"))
-    return fiscal_view(spark, folders)
+    run_to_completion(stream.writeStream.foreachBatch(merge), folders.checkpoint("fiscal"))
+    return read_fiscal(spark, fiscal)
 
 
 def stream_run_metrics(spark: SparkSession, page_source: str, fiscal_source: str,
                        folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-run ingest metrics current while both logs land."""
-    def fold_pages(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_page_metrics_batch(batch), folders.log("metrics") + "/source=pages", batch_id)
+    by_pages, by_fiscal = metrics_table(folders, "pages"), metrics_table(folders, "fiscal")
+
+    def merge_pages(batch: DataFrame, batch_id: int) -> None:
+        by_pages.upsert(_page_metrics_batch(batch), batch_id)
 
-    def fold_fiscal(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_fiscal_metrics_batch(batch), folders.log("metrics") + "/source=fiscal", batch_id)
+    def merge_fiscal(batch: DataFrame, batch_id: int) -> None:
+        by_fiscal.upsert(_fiscal_metrics_batch(batch), batch_id)
 
     pages = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
     fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
-    run_to_completion(pages.writeStream.foreachBatch(fold_pages), folders.checkpoint("metrics_pages"))
-    run_to_completion(fiscal.writeStream.foreachBatch(fold_fiscal), folders.checkpoint("metrics_fiscal"))
-    return metrics_view(spark, folders).select(
-        "run_id", "pages", "invalid_pages", "receipts", "fiscal_records", "invalid_fiscal")
+    run_to_completion(pages.writeStream.foreachBatch(merge_pages), folders.checkpoint("metrics_pages"))
+    run_to_completion(fiscal.writeStream.foreachBatch(merge_fiscal), folders.checkpoint("metrics_fiscal"))
+    return metrics_table(folders).read(spark).drop("batch_id")
 
 
 def stream_daily_receipt_counts(spark: SparkSession, page_source: str, folders: StreamFolders,
-                                max_files_per_trigger: int | None = None,
-        compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily receipt counts current; each key counts once, on the day of
-    its earliest-fetched listing.  The small daily table is rewritten after
-    every batch from the folded receipts."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
-                RECEIPT_LOG, _fold_receipts, compact_every)
-        daily = Rep.daily_receipt_counts(receipts_view(batch.sparkSession, folders))
-        daily.write.mode("overwrite").parquet(folders.table("daily_receipt_counts"))
+    its earliest-fetched listing.
+
+    A batch recounts the days that its receipts are on now or were on before.
+    """
+    receipts, daily = receipts_table(folders, "daily_receipts"), daily_table(folders)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_pages(folders, batch, batch_id)
+        changed = receipts.upsert(_receipt_batch(batch), batch_id)
+        days = changed.select(F.explode(F.array("first.created_date", "previous_date")).alias("created_date"))
+        days = Rep.with_created_at(days).select(F.to_date("created_at").alias("day")).distinct()
+        listed = Rep.with_created_at(read_receipts(batch.sparkSession, receipts))
+        listed = listed.withColumn("on", F.to_date("created_at"))
+        recount = Rep.daily_receipt_counts(
+            listed.join(days, F.col("on").eqNullSafe(F.col("day")), "left_semi")).withColumnRenamed("day", "on")
+        counts = F.struct(F.lit(batch_id).cast("long").alias("batch"),
+                          F.coalesce("receipts", F.lit(0)).alias("receipts"), "brands", "spend")
+        daily.upsert(days.join(recount, F.col("on").eqNullSafe(F.col("day")), "left")
+                     .select("day", counts.alias("counts")), batch_id)
 
     stream = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
-    run_to_completion(stream.writeStream.foreachBatch(fold), folders.checkpoint("daily"))
-    return spark.read.parquet(folders.table("daily_receipt_counts"))
+    run_to_completion(stream.writeStream.foreachBatch(merge), folders.checkpoint("daily"))
+    # A day whose receipts have all moved to others is left with a count of 0.
+    return (daily.read(spark).where("counts.receipts > 0")
+            .select("day", "counts.receipts", "counts.brands", "counts.spend"))
 
 
 def stream_line_items(spark: SparkSession, page_source: str, fiscal_source: str,
-                      folders: StreamFolders, max_files_per_trigger: int | None = None,
-        compact_every: int = COMPACT_EVERY) -> DataFrame:
+                      folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the API line items as pages and fiscal records land, in any
-    order: receipts, brands and current fiscal records are folded from
-    their logs, and a newer record replaces a key's lines."""
-    def fold_pages(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(folders, "pages", batch.where(~is_json_object(F.col("body"))), batch_id)
-        _append(batch.sparkSession, folders, "receipts", _receipt_batch(batch), batch_id,
-                RECEIPT_LOG, _fold_receipts, compact_every)
-        _append(batch.sparkSession, folders, "brands", _brand_batch(batch), batch_id,
-                BRAND_LOG, _fold_brands, compact_every)
-
-    def fold_fiscal(batch: DataFrame, batch_id: int) -> None:
-        rec = F.from_json("body", FISCAL_BODY)
-        bad = ~(is_json_object(F.col("body")) & rec["key"].isNotNull())
-        _quarantine(folders, "fiscal", batch.where(bad), batch_id)
-        _append(batch.sparkSession, folders, "fiscal", _fiscal_batch(batch), batch_id,
-                FISCAL_STATE, _fold_fiscal, compact_every)
+    order: receipts, brands and current fiscal records are keyed tables, and a
+    newer record replaces a key's lines.  The line table is joined from them
+    once both streams are through."""
+    receipts, brands = receipts_table(folders, "line_receipts"), brands_table(folders)
+    fiscal = fiscal_table(folders, "line_fiscal")
+
+    def merge_pages(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_pages(folders, batch, batch_id)
+        receipts.upsert(_receipt_batch(batch), batch_id)
+        brands.upsert(_brand_batch(batch), batch_id)
+
+    def merge_fiscal(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_fiscal(folders, batch, batch_id)
+        fiscal.upsert(_fiscal_batch(batch), batch_id)
 
     pages = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
-    fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
-    run_to_completion(pages.writeStream.foreachBatch(fold_pages), folders.checkpoint("lines_pages"))
-    run_to_completion(fiscal.writeStream.foreachBatch(fold_fiscal), folders.checkpoint("lines_fiscal"))
-    lines = _api_lines(receipts_view(spark, folders), brands_view(spark, folders),
-                       fiscal_view(spark, folders))
+    records = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
+    run_to_completion(pages.writeStream.foreachBatch(merge_pages), folders.checkpoint("lines_pages"))
+    run_to_completion(records.writeStream.foreachBatch(merge_fiscal), folders.checkpoint("lines_fiscal"))
+    lines = _api_lines(read_receipts(spark, receipts), read_brands(spark, brands), read_fiscal(spark, fiscal))
     lines.write.mode("overwrite").parquet(folders.table("line_items"))
     return spark.read.parquet(folders.table("line_items"))

@@ -1,20 +1,4 @@
-"""Merge-on-read tables fed by micro-batches, and the stream sources.
-
-A streaming job here never keeps per-key state inside Spark's state store.
-Each micro-batch is reduced to one small aggregate per key (earliest
-listing, newest record, counts), written as its own partition
-``batch_id=N`` of an append-only *batch log*.  Writing a partition is an
-overwrite of exactly that partition, so when a batch is replayed after a
-crash it rewrites identical rows: nothing is lost and nothing is counted
-twice.  Readers fold the log with the same associative aggregate (``min``
-of a struct, ``max`` of a struct, ``sum`` of counts), which Spark combines
-map-side; the folded view is the upserted table.
-
-Logs are compacted without deleting anything: every ``compact_every``
-batches the log up to that batch is folded once into a snapshot
-``<log>__compacted/upto=N``; readers take the newest complete snapshot plus
-the batch partitions after it, so reads stay proportional to the folded
-table plus the recent batches.
+"""Stream sources, quarantine and running a stream to its end.
 
 Stream progress (which input files each batch covers) lives in the query's
 checkpoint folder below the shared work root, so a restarted job resumes
@@ -24,7 +8,6 @@ where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAGE_LOG = T.StructType([
@@ -51,58 +34,11 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch's aggregate as partition ``batch_id``; a replay
-    of the same batch overwrites it with the same rows."""
+    """Write rows of one micro-batch as partition ``batch_id``; a replay of the
+    same batch overwrites it with the same rows."""
     df.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def latest_snapshot(spark: SparkSession, log_path: str) -> int | None:
-    """The highest batch id folded into a complete snapshot, if any."""
-    hpath, fs = _fs(spark, f"{log_path}__compacted")
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            upto = int(name.split("=", 1)[1])
-            best = upto if best is None or upto > best else best
-    return best
-
-
-def read_batches(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
-    """The log's rows: newest snapshot plus later batch partitions (empty
-    when nothing was written yet)."""
-    hpath, fs = _fs(spark, log_path)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    batches = spark.read.schema(schema).parquet(log_path)
-    upto = latest_snapshot(spark, log_path)
-    if upto is None:
-        return batches
-    snap = spark.read.schema(schema).parquet(f"{log_path}__compacted/upto={upto}")
-    return snap.unionByName(batches.where(F.col("batch_id") > upto))
-
-
-def compact(spark: SparkSession, log_path: str, schema: T.StructType, fold, upto: int) -> None:
-    """Fold the log up to batch ``upto`` into a snapshot with ``fold``.
-
-    ``fold`` maps log rows to log rows (same columns but ``batch_id``) with
-    the log's own associative aggregate; rewriting a snapshot gives the same
-    rows, so a replayed batch may compact again safely.
-    """
-    rows = read_batches(spark, log_path, schema).where(F.col("batch_id") <= upto)
-    fold(rows).withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
-        f"{log_path}__compacted/upto={upto}")
-
-
 def run_to_completion(writer, checkpoint: str) -> None:
     """Start a stream that processes everything available, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,5 +1,6 @@
 """Streaming ingest: stop-and-restart equals one batch run over the whole log."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,6 @@ from kassa.operators import reports as Rep
 from kassa.operators import unify as U
 from kassa.plans import inputs as I
 from kassa.streaming import jobs as J
-from kassa.streaming.logs import write_batch
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -54,11 +54,9 @@ def test_receipts_survive_restarts(spark, odd, landed):
     folders = J.StreamFolders(os.path.join(root, "work"))
     for upto in (2, 2, 4, 5):
         _land(pages, src, upto)
-        got = J.ingest_pages_incremental(spark, _stream_dir(src), folders, max_files_per_trigger=1,
-                                         compact_every=2)
+        got = J.ingest_pages_incremental(spark, _stream_dir(src), folders, max_files_per_trigger=1)
     expected = R.land_receipts(I.page_log(spark, odd))
     assert_same_rows(spark_rows(got), spark_rows(expected))
-    assert os.path.isdir(os.path.join(folders.log("receipts") + "__compacted", "upto=3"))
 
 
 def test_fiscal_newest_record_wins_across_restarts(spark, odd, landed):
@@ -67,8 +65,7 @@ def test_fiscal_newest_record_wins_across_restarts(spark, odd, landed):
     folders = J.StreamFolders(os.path.join(root, "work"))
     for upto in (1, 3, 5):
         _land(list(reversed(fiscal)), src, upto)
-        got = J.stream_fiscal_upsert(spark, _stream_dir(src), folders, max_files_per_trigger=1,
-                                     compact_every=3)
+        got = J.stream_fiscal_upsert(spark, _stream_dir(src), folders, max_files_per_trigger=1)
     expected = R.land_fiscal(I.fiscal_log(spark, odd))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
@@ -80,8 +77,7 @@ def test_lines_daily_and_metrics_after_restarts(spark, odd, landed):
     for upto in (3, 5):
         _land(pages, psrc, upto)
         _land(fiscal, fsrc, 5 - upto + 1 if upto < 5 else 5)
-        lines = J.stream_line_items(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1,
-                                    compact_every=2)
+        lines = J.stream_line_items(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1)
         metrics = J.stream_run_metrics(spark, _stream_dir(psrc), _stream_dir(fsrc), folders, 1)
     daily = J.stream_daily_receipt_counts(spark, _stream_dir(psrc),
                                           J.StreamFolders(os.path.join(root, "daily")), 2)
@@ -91,11 +87,37 @@ def test_lines_daily_and_metrics_after_restarts(spark, odd, landed):
     assert_same_rows(spark_rows(daily), spark_rows(Rep.daily_receipt_counts(R.land_receipts(pl))))
 
 
-def test_replayed_batch_counts_once(spark, odd):
-    root = tempfile.mkdtemp(prefix="kassa-replay-")
-    folders = J.StreamFolders(root)
+def test_batch_stopped_before_its_commit_counts_once(spark, odd):
+    """A job may stop after merging a batch or after replacing the buckets."""
+    folders = J.StreamFolders(tempfile.mkdtemp(prefix="kassa-replay-"))
     batch = J._receipt_batch(I.page_log(spark, odd))
-    write_batch(batch, folders.log("receipts"), 0)
-    write_batch(batch, folders.log("receipts"), 0)
-    got = J.receipts_view(spark, folders)
+    J.receipts_table(folders).prepare(batch, 0)
+    for _ in range(2):
+        J.receipts_table(folders).upsert(batch, 0)
+    got = J.read_receipts(spark, J.receipts_table(folders))
     assert_same_rows(spark_rows(got), spark_rows(R.land_receipts(I.page_log(spark, odd))))
+
+
+def test_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    folders = J.StreamFolders(tempfile.mkdtemp(prefix="kassa-buckets-"))
+    table = J.metrics_table(folders)
+    row = lambda run: spark.createDataFrame([(run, 1, 0, 2, 0, 0)], ", ".join(
+        f"{f.name} long" for f in J.METRICS.fields[:-1]))
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(table.path + "/rows") for f in fs if f.endswith(".parquet")}
+    for run in range(20):
+        table.upsert(row(run), run)
+    before = files()
+    table.upsert(row(3), 20)
+    assert len(before - files()) == 1
+    assert {r["run_id"]: r["pages"] for r in table.read(spark).collect()} == {r: 1 + (r == 3) for r in range(20)}
+
+
+def test_daily_counts_follow_a_receipt_to_another_day(spark, tmp_path):
+    """An earlier-fetched listing arrives late and moves the only receipt of a day."""
+    folders = J.StreamFolders(f"{tmp_path}/work")
+    for i, day in [(2, "2024-01-05"), (1, "2024-01-04")]:
+        body = f'{{"receipts":[{{"key":"k","brandId":1,"createdDate":"{day}T10:00:00","totalSum":5}}]}}'
+        page = spark.createDataFrame([(i, 0, dt.datetime(2024, 2, i), body)], J.PAGE_LOG)
+        page.coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
+        got = J.stream_daily_receipt_counts(spark, f"{tmp_path}/pages", folders)
+        assert [tuple(r) for r in got.collect()] == [(dt.date.fromisoformat(day), 1, 1, 5.0)]
