@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import unify as U
 from kassa.plans import inputs as I
+from kassa.sources.rawlog import read_log_in_order
 from kassa.sources.stages import reusable_stage
 from kassa.sources.tables import table_path
 
@@ -15,6 +16,12 @@ def scraped_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.scraped_line_items(I.page_log(spark, tables_dir), I.fiscal_log(spark, tables_dir))
 
 
+def line_items_from_raw_logs(spark: SparkSession, page_log_dir: str, fiscal_log_dir: str) -> DataFrame:
+    """API lines from gzip logs of bare responses, where a later line is newer."""
+    return U.scraped_line_items(read_log_in_order(spark, page_log_dir),
+                                read_log_in_order(spark, fiscal_log_dir))
+
+
 def scraped_line_items_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API lines without deduplication: rerun copies of receipts and records multiply."""
     return U.scraped_line_items_literal(I.page_log(spark, tables_dir),

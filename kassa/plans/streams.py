@@ -7,8 +7,12 @@ stream until all landed rows are processed.  Pass the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kassa.operators.embed import Encoder
+from kassa.plans import inputs as I
 from kassa.session import new_run_dir
 from kassa.sources.tables import table_path
 from kassa.streaming import jobs as J
@@ -56,3 +60,11 @@ def stream_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.stream_line_items(spark, _stream_path(tables_dir, "page_log"),
                                _stream_path(tables_dir, "fiscal_log"),
                                _folders(spark, "stream-lines"))
+
+
+def stream_item_vectors(spark: SparkSession, tables_dir: str, load: Callable[[], Encoder]) -> DataFrame:
+    """A vector for every product name of both line streams; ``load`` returns
+    the encoder for names that the vector table lacks."""
+    return J.stream_item_vectors(spark, _stream_path(tables_dir, "fiscal_log"),
+                                 _stream_path(tables_dir, "check_lines"), I.name_vectors(spark, tables_dir),
+                                 load, _folders(spark, "stream-vectors"))

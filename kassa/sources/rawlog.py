@@ -42,3 +42,18 @@ def read_raw_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     after this scan.
     """
     return spark.read.text(log_dir).withColumnRenamed("value", "body")
+
+
+def read_log_in_order(spark: SparkSession, log_dir: str) -> DataFrame:
+    """A log of bare responses as a table that knows which line came later.
+
+    The lines hold no run or time, so ``fetched_at`` is the line's place: file
+    name, part of the file, then a number that grows within the part.  The
+    other columns of a landed log are null.  Files must be named in the order
+    of their lines, as one write of an ordered table names them.
+    """
+    place = F.struct(F.col("_metadata.file_name"), F.col("_metadata.file_block_start"),
+                     F.monotonically_increasing_id().alias("line"))
+    return spark.read.text(log_dir).select(
+        F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("int").alias("page_num"),
+        place.alias("fetched_at"), F.col("value").alias("body"))

@@ -9,6 +9,7 @@ one a single batch run over the whole log would give.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql import types as T
 from kassa.functions.json import is_json_object
 from kassa.operators import receipts as R
 from kassa.operators import reports as Rep
+from kassa.operators.embed import Encoder, encode_with
 from kassa.operators.unify import _api_lines
-from kassa.schemas import FISCAL_BODY, PAGE_BODY
+from kassa.schemas import CHECK_LINES, FISCAL_BODY, PAGE_BODY
 from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, read_log_stream, run_to_completion,
                                   write_batch)
 from kassa.streaming.tables import KeyedTable
@@ -73,6 +75,15 @@ DAILY = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+VECTORS = T.StructType([
+    T.StructField("item", T.StringType()),
+    T.StructField("vector", T.StructType([
+        T.StructField("source", T.StringType()),
+        T.StructField("embeddings", T.ArrayType(T.FloatType())),
+    ])),
+    T.StructField("batch_id", T.LongType()),
+])
+
 METRICS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("pages", T.LongType()),
@@ -174,6 +185,12 @@ def metrics_table(folders: StreamFolders, writer: str = "pages") -> KeyedTable:
                       lambda: [F.sum(c).alias(c) for c in columns], writer)
 
 
+def vectors_table(folders: StreamFolders, writer: str = "fiscal") -> KeyedTable:
+    """A name keeps the first vector it got."""
+    return KeyedTable(folders.table("item_vectors"), "item", VECTORS,
+                      lambda: [F.min_by("vector", "batch_id").alias("vector")], writer)
+
+
 def daily_table(folders: StreamFolders) -> KeyedTable:
     """The counts of the newest batch that touched the day."""
     return KeyedTable(folders.table("daily"), "day", DAILY, lambda: [F.max("counts").alias("counts")])
@@ -308,3 +325,37 @@ def stream_line_items(spark: SparkSession, page_source: str, fiscal_source: str,
     lines = _api_lines(read_receipts(spark, receipts), read_brands(spark, brands), read_fiscal(spark, fiscal))
     lines.write.mode("overwrite").parquet(folders.table("line_items"))
     return spark.read.parquet(folders.table("line_items"))
+
+
+def stream_item_vectors(spark: SparkSession, fiscal_source: str, lines_source: str, stored: DataFrame,
+                        load: Callable[[], Encoder], folders: StreamFolders,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a vector for every product name as purchases and export lines land.
+
+    A name takes its vector from ``stored`` (``item, embeddings``) if it has one
+    there, else from the encoder, which sees only names new to the table.
+    """
+    by_fiscal, by_lines = vectors_table(folders, "fiscal"), vectors_table(folders, "lines")
+    stored = stored.where(F.col("embeddings").isNotNull()).select("item", "embeddings")
+
+    def add(table: KeyedTable, names: DataFrame, batch_id: int) -> None:
+        new = (names.where(F.col("item").isNotNull()).distinct()
+               .join(table.read(names.sparkSession), "item", "left_anti"))
+        known = stored.join(new, "item", "left_semi").dropDuplicates(["item"]).withColumn("source", F.lit("stored"))
+        encoded = encode_with(new.join(stored, "item", "left_anti"), load).withColumn("source", F.lit("encoded"))
+        table.upsert(known.unionByName(encoded).select(
+            "item", F.struct("source", F.col("embeddings").cast("array<float>").alias("embeddings")).alias("vector")),
+            batch_id)
+
+    def add_purchased(batch: DataFrame, batch_id: int) -> None:
+        _quarantine_fiscal(folders, batch, batch_id)
+        add(by_fiscal, R.explode_items(batch).select(F.col("name").alias("item")), batch_id)
+
+    def add_exported(batch: DataFrame, batch_id: int) -> None:
+        add(by_lines, batch.select(F.col("name").alias("item")), batch_id)
+
+    fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
+    lines = read_log_stream(spark, lines_source, CHECK_LINES, max_files_per_trigger)
+    run_to_completion(fiscal.writeStream.foreachBatch(add_purchased), folders.checkpoint("vectors_fiscal"))
+    run_to_completion(lines.writeStream.foreachBatch(add_exported), folders.checkpoint("vectors_lines"))
+    return by_lines.read(spark).select("item", "vector.source", "vector.embeddings")

@@ -121,3 +121,29 @@ def test_daily_counts_follow_a_receipt_to_another_day(spark, tmp_path):
         page.coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
         got = J.stream_daily_receipt_counts(spark, f"{tmp_path}/pages", folders)
         assert [tuple(r) for r in got.collect()] == [(dt.date.fromisoformat(day), 1, 1, 5.0)]
+
+
+def test_names_are_encoded_once(spark, tmp_path):
+    """Made-up names land in two runs; the encoder notes each text it sees."""
+    seen = f"{tmp_path}/seen"
+
+    def load():
+        def encode(texts, prompt):
+            with open(seen, "a") as f:
+                f.writelines(f"{prompt}:{t}\n" for t in texts)
+            return [[float(len(t)), 1.0] for t in texts]
+        return encode
+
+    stored = spark.createDataFrame([("tea", [3.0]), ("tea", [3.0]), ("oil", None)], "item string, embeddings array<float>")
+    folders = J.StreamFolders(f"{tmp_path}/work")
+    for i, names in enumerate([["tea", "oil", None, "oil"], ["oil", "tea", "Oil", ""]]):
+        items = ",".join(f'{{"name":"{n}"}}' for n in names if n is not None)
+        record = spark.createDataFrame([(i, None, f'{{"key":"k","items":[{items}]}}')], J.FISCAL_LOG)
+        record.coalesce(1).write.mode("append").parquet(f"{tmp_path}/fiscal")
+        lines = spark.createDataFrame([(i, n, 1.0, 1.0, None) for n in names], J.CHECK_LINES)
+        lines.coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        got = J.stream_item_vectors(spark, f"{tmp_path}/fiscal", f"{tmp_path}/lines", stored, load, folders)
+    assert {r["item"]: (r["source"], r["embeddings"]) for r in got.collect()} == {
+        "tea": ("stored", [3.0]), "oil": ("encoded", [3.0, 1.0]), "Oil": ("encoded", [3.0, 1.0]),
+        "": ("encoded", [0.0, 1.0])}
+    assert sorted(open(seen).read().split("\n")[:-1]) == ["clustering:", "clustering:Oil", "clustering:oil"]
