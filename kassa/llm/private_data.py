@@ -29,13 +29,27 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words that announce an account number within the next few characters.
 ACCOUNT_CUES = ["account number", "account no", "account #", "acct", "routing number",
                 "passport no", "passport number", "social security number", "ssn"]
-ACCOUNT = re.compile(r"[\x20:.#=]{1,4}([0-9][0-9-]{4,18}[0-9])(?![0-9A-Za-z])")
+ACCOUNT = re.compile(r"[\x20:.#=]{1,4}([0-9](?:-|\x20?[0-9]){4,18}\x20?[0-9])(?![0-9A-Za-z])")
 IBAN_CUES = ["iban"]
-IBAN = re.compile(r"[\x20:.#=]{1,4}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{2,4}){3,8})(?![0-9A-Za-z])")
+#: An international account number with the upper-case words that may follow it.
+IBAN = re.compile(r"[\x20:.#=]{1,4}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
+GROUP_END = re.compile(r"(?<=[0-9A-Z])(?![0-9A-Za-z])")
+#: Characters of an international account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 SCHEMES = ["://"]
 LOGIN = re.compile(r"[^\s/@:]{1,64}:[^\s/@]{1,128}(?=@)")
 #: Street types; a house number and capitalised names stand before them.
-STREET_CUES = [" street", " avenue", " boulevard", " road", " lane"]
+STREET_CUES = [" street", " avenue", " boulevard", " road", " lane", " highway", " parkway",
+               " st", " ave", " av", " blvd", " rd", " ln", " hwy", " pkwy", " dr", " ct", " pl",
+               " sq", " ter", " cir", " cres"]
+#: Street types that are everyday words as well, so they must be capitalised.
+STREET_NAME_CUES = [" drive", " court", " way", " place", " square", " terrace", " circle", " close",
+                    " crescent", " trail", " alley", " row", " loop"]
 STREET_BEFORE = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,5}(?:\x20[A-Z][a-z]{1,20}){1,3}$")
 STREET_REACH = 80
 DIGITS = frozenset("0123456789")
@@ -53,6 +67,15 @@ def valid_iban(text: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number at ``start`` ends: of the group ends up to
+    ``end`` with a valid number, the one of its country's length, or else the
+    last."""
+    ends = [e for e in range(start + 15, end + 1) if GROUP_END.match(text, e) and valid_iban(text[start:e])]
+    usual = IBAN_LENGTHS.get(text[start:start + 2])
+    return max(ends, key=lambda e: (len(text[start:e].replace(" ", "")) == usual, e), default=None)
+
+
 def _is_byte(number: str) -> bool:
     """Whether a number, leading zeros aside, is at most 255."""
     digits = number.lstrip("0")
@@ -74,7 +97,8 @@ class Finder:
     def __init__(self):
         anchors = ahocorasick.Automaton()
         for kind, cues in (("@", ["@"]), ("+", ["+"]), ("0", sorted(DIGITS)), (":", SCHEMES),
-                           ("account", ACCOUNT_CUES), ("iban", IBAN_CUES), ("street", STREET_CUES)):
+                           ("account", ACCOUNT_CUES), ("iban", IBAN_CUES), ("street", STREET_CUES),
+                           ("Street", STREET_NAME_CUES)):
             for cue in cues:
                 anchors.add_word(cue, (kind, len(cue)))
         anchors.make_automaton()
@@ -87,6 +111,7 @@ class Finder:
             return []
         found: list[tuple[str, int, int]] = []
         after = dict.fromkeys(KINDS, 0)  # where the next span of a kind may start
+        addresses: dict[int, int] = {}  # the last end of each, as in 5 Old Court Road
 
         def take(kind: str, start: int, end: int, valid: bool = True) -> None:
             after[kind] = end
@@ -118,14 +143,16 @@ class Finder:
                 if last + 1 >= after[kind] and (m := ACCOUNT.match(text, last + 1)):
                     take(kind, *m.span(1))
             elif kind == "iban":
-                if last + 1 >= after[kind] and (m := IBAN.match(text, last + 1)) and valid_iban(m[1]):
-                    take(kind, *m.span(1))
-            elif text[last + 1:last + 2].isalnum():
-                continue  # a longer word
+                if last + 1 >= after[kind] and (m := IBAN.match(text, last + 1)):
+                    if end := _iban_end(text, *m.span(1)):
+                        take(kind, m.start(1), end)
+            elif text[last + 1:last + 2].isalnum() or (kind == "Street" and text[at + 1].islower()):
+                continue  # a longer word, or an everyday one
             else:
-                low = max(after["address"], at - STREET_REACH)
+                low = max(0, at - STREET_REACH)
                 if m := STREET_BEFORE.search(text[low:at]):
-                    take("address", low + m.start(), last + 1)
+                    addresses[low + m.start()] = last + 1
+        found += [("address", start, end) for start, end in addresses.items()]
         return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

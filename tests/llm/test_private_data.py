@@ -43,6 +43,24 @@ def test_spans_found_by_cues():
     assert not Finder().spans("IBAN DE89370400440532013001, the main street was long")
 
 
+def test_grouped_numbers_and_usual_street_types():
+    """All numbers and addresses are made up or published examples."""
+    finder = Finder()
+    for text, kind, item in [
+            ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "iban", "DE89 3704 0044 0532 0130 00"),
+            ("IBAN: CH93 0076 2011 6238 5295 7 UBS", "iban", "CH93 0076 2011 6238 5295 7"),
+            ("IBAN GB82WEST12345698765432 GBP", "iban", "GB82WEST12345698765432"),
+            ("account number 1234 5678 9012 is closed", "account", "1234 5678 9012"),
+            ("SSN 123 45 6789.", "account", "123 45 6789"),
+            ("account number 12345678 - 3 items", "account", "12345678"),
+            ("lives at 12 Main St.", "address", "12 Main St"),
+            ("5 Oak Drive, Springfield", "address", "5 Oak Drive"),
+            ("7 Old Court Road", "address", "7 Old Court Road"),
+            ("at 9 Elm Ave and 10 Elm Ave", "address", "9 Elm Ave")]:
+        assert item in [text[a:z] for k, a, z in finder.spans(text) if k == kind], text
+    assert not finder.spans("In 1999 Microsoft court cases began, and 12 Main Stores opened")
+
+
 def test_nulls_long_and_repeated_texts(spark):
     long = "word " * 100_000 + "me@example.com"
     docs = documents(spark, [None, "", "x", long, long, "9" * 50_000])
