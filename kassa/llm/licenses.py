@@ -5,9 +5,10 @@ and text blocks.  A template's distinct words are ordered by their frequency
 in the whole corpus, rarest first.  A block that holds the share ``threshold``
 of them must hold one of the first few (prefix filter), enough of them (length
 filter) and enough from its first shared word on (positional filter); what
-passes is counted exactly.  A block is any stretch of consecutive words
-``BLOCK`` times as long as the template, so notices are found wherever they
-stand and however their lines are broken.
+passes is counted exactly.  Words that tell one license from another, such as
+its name, must be in the block whatever else is.  A block is any stretch of
+consecutive words ``BLOCK`` times as long as the template, so notices are found
+wherever they stand and however their lines are broken.
 """
 
 from __future__ import annotations
@@ -29,18 +30,21 @@ BLOCK = 1.5
 #: Fixed phrases and the label each one stands for.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Common license notices by label.
+#: Common license notices: label, text and, if others are worded alike, the
+#: words of the text that no block may lack.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License"),
+            "terms of the GNU General Public License", "General"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     "Creative Commons Attribution"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     "Mozilla 2"),
 ]
 
 FOUND = ("n_words long, phrases array<struct<label: string, word: long>>, "
@@ -50,17 +54,17 @@ FOUND = ("n_words long, phrases array<struct<label: string, word: long>>, "
 class Templates:
     """License templates with their words in one global order."""
 
-    def __init__(self, templates: list[tuple[str, str]], frequency: dict[bytes, int],
+    def __init__(self, templates: list[tuple[str, ...]], frequency: dict[bytes, int],
                  threshold: float):
         self.rows = []
-        for label, text in templates:
+        for label, text, *names in templates:
             words = set(letter_words(text))
             order = sorted(words, key=lambda w: (frequency.get(w, 0), w))
             if order:
                 need = max(1, math.ceil(threshold * len(order) - 1e-9))
                 reach = math.ceil(BLOCK * len(letter_words(text)))
-                self.rows.append((label, order, need, reach))
-        self.rare = {w for _, order, need, _ in self.rows for w in order[:len(order) - need + 1]}
+                self.rows.append((label, order, need, reach, set(letter_words(" ".join(names)))))
+        self.rare = {w for _, order, need, *_ in self.rows for w in order[:len(order) - need + 1]}
 
     def notices(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """The best non-overlapping blocks of each template, as label, first
@@ -68,19 +72,21 @@ class Templates:
         if self.rare.isdisjoint(words):
             return []
         present, found = set(words), []
-        for label, order, need, reach in self.rows:
+        for label, order, need, reach, names in self.rows:
             first = next((i for i, w in enumerate(order) if w in present), len(order))
-            if len(order) - first < need or sum(w in present for w in order) < need:
+            if len(order) - first < need or sum(w in present for w in order) < need or not names <= present:
                 continue
             known = set(order)
             found += [(label, a, z, n / len(order)) for a, z, n in
-                      _blocks([(i, w) for i, w in enumerate(words) if w in known], need, reach)]
+                      _blocks([(i, w) for i, w in enumerate(words) if w in known], need, reach, names)]
         return sorted(found)
 
 
-def _blocks(places: list[tuple[int, bytes]], need: int, reach: int) -> list[tuple[int, int, int]]:
+def _blocks(places: list[tuple[int, bytes]], need: int, reach: int,
+            names: set[bytes] = frozenset()) -> list[tuple[int, int, int]]:
     """Stretches of at most ``reach`` words with ``need`` or more distinct ones
-    among ``places``: of overlapping stretches the fullest, then the first."""
+    among ``places``, all ``names`` included: of overlapping stretches the
+    fullest, then the first."""
     inside, low, best = Counter(), 0, []
     for at, word in places:
         inside[word] += 1
@@ -90,7 +96,7 @@ def _blocks(places: list[tuple[int, bytes]], need: int, reach: int) -> list[tupl
             if not inside[gone]:
                 del inside[gone]
             low += 1
-        if len(inside) >= need:
+        if len(inside) >= need and names <= inside.keys():
             block = (places[low][0], at + 1, len(inside))
             if best and block[0] < best[-1][1]:
                 if block[2] > best[-1][2]:
@@ -135,17 +141,17 @@ def word_frequencies(docs: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
     return {bytes(r["word"]): r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+def find_licenses(docs: DataFrame, templates: list[tuple[str, ...]] = TEMPLATES,
                   phrases: dict[str, str] = PHRASES, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` plus the license phrases and notices in each text.
 
     Adds ``n_words``; ``phrases``, each place of a fixed phrase with its label
     and first word; and ``notices``, each block that holds at least the share
-    ``threshold`` of a template's distinct words, with that share.  Words count
-    from 0.  A null or empty text has none of these; input columns with these
-    names are replaced.
+    ``threshold`` of a template's distinct words and all words that the template
+    requires, with that share.  Words count from 0.  A null or empty text has
+    none of these; input columns with these names are replaced.
     """
-    wanted = {w for _, text in templates for w in letter_words(text)}
+    wanted = {w for _, text, *_ in templates for w in letter_words(text)}
     ordered = Templates(templates, word_frequencies(docs, wanted), threshold)
     found = per_text(FOUND, partial(_scanner, ordered, phrases))
     return with_fields(docs, found(F.col("text")), ["n_words", "phrases", "notices"])

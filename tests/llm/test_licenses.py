@@ -11,9 +11,22 @@ def test_phrases_and_notices(spark):
     assert [tuple(p) for p in found[2]["phrases"]] == [("cc-by", 0), ("cc-by", 2), ("reserved", 4)]
     notice, = found[4]["notices"]
     assert (notice["label"], notice["start"], notice["end"], notice["containment"]) == ("mit", 50_000, 50_005, 1.0)
+    assert not found[5]["notices"]
     assert find_licenses(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_notices_hold_the_license_name(spark):
+    texts = ["Licensed under the GNU General Public License, Version 2.0",
+             "Licensed under the Apache License, Version 2.0",
+             "Released under the BSD License",
+             "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0",
+             "This program is free software: you can redistribute it and/or modify it under the terms of "
+             "the Mozilla Public License",
+             "Released under the GNU license, " + "x " * 20 + "parts are released under the MIT license"]
+    found = by_id(find_licenses(documents(spark, texts)))
+    assert [[n["label"] for n in found[i]["notices"]] for i in range(6)] == [[], ["apache-2.0"], [], [], [], ["mit"]]
+
+
 def test_filters_lose_no_block(spark):
     """Compare with counting shared words in every block of every text."""
     template = "a b c d e f"
