@@ -182,6 +182,20 @@ def test_layout_keeps_more_neighbours_than_its_start(spark, sf0001, block):
     assert kept(reduced) > kept(start)
 
 
+def test_layout_settles_while_its_loss_falls(spark, monkeypatch):
+    """Small moves that still improve the layout are no reason to stop."""
+    def settle(*options):
+        def run(own, links):
+            size = own["y"].map(lambda y: abs(y[0]))
+            return own.assign(y=[[max(9.0, s * 0.99)] for s in size], loss=size)[["pid", "item", "y", "loss"]]
+        return run
+
+    monkeypatch.setattr(Mf, "_settle", settle)
+    pts = spark.createDataFrame([("a", [-2.0, 0.0]), ("b", [2.0, 0.0])], "item string, vec array<double>")
+    graph = spark.createDataFrame([("a", "b", 1.0)], "src string, dst string, weight double")
+    assert [r["y"] for r in Mf.layout(pts, graph, dims=1).collect()] == [[9.0], [9.0]]
+
+
 def test_trustworthiness_of_few_points(spark):
     pts = spark.createDataFrame([("a", [0.0]), ("b", [1.0]), ("c", [5.0])], "item string, vec array<double>")
     reduced = spark.createDataFrame([("a", [0.0]), ("b", [9.0]), ("c", [1.0])], "item string, y array<double>")
