@@ -18,6 +18,9 @@ from kassa.llm.simhash import drop_near_duplicates
 from kassa.sources.stages import materialize
 from kassa.sources.tables import read_table
 
+#: Shorter benchmark items, such as one-word answers, are no sign of a leak.
+LEAST_LEAK_WORDS = 5
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -31,7 +34,7 @@ def keep_distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def keep_unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), least_words=LEAST_LEAK_WORDS)
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

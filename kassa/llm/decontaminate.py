@@ -158,12 +158,14 @@ def _cut_words(text: str | None, runs: list) -> str | None:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, cut: bool = False,
-                  **options) -> DataFrame:
+                  least_words: int = 1, **options) -> DataFrame:
     """The corpus without benchmark passages, with its own columns.
 
     Documents that hold a benchmark window are dropped; with ``cut`` they stay
-    and lose the affected words only.
+    and lose the affected words only.  Items of fewer than ``least_words`` words
+    are left out, as clean documents hold such texts too.
     """
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(WORD.pattern)) >= least_words)
     held = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row__")
     found = find_contamination(docs.select("text", held), benchmark, **options)
     if not cut:

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_unleaked_documents
 from kassa.llm.decontaminate import decontaminate, find_contamination
 from tests.llm.rows import by_id, documents, scrambled
 
@@ -36,6 +37,13 @@ def test_same_hits_as_comparing_all_windows(spark, block_bytes):
         assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == expected(text, items, 4), text
 
 
+def test_pipeline_keeps_documents_with_short_answers(spark, tmp_path):
+    items = [(1, "Paris"), (2, "Which river flows through Paris?")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, ["We met in Paris.", "Quiz: which river flows through Paris? The Seine"])
+    assert sorted(by_id(keep_unleaked_documents(spark, docs, str(tmp_path)))) == [0]
+
+
 def test_dropping_and_cutting(spark):
     docs = documents(spark, [None, "keep this", "one Two, three! more", "one two"])
     benchmark = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
