@@ -13,6 +13,7 @@ from kassa.llm import chat
 from kassa.llm.decontaminate import find_contamination
 from kassa.llm.expressions import total
 from kassa.llm.licenses import find_licenses
+from kassa.llm.manifest import build_manifest
 from kassa.llm.packing import pack_sequences
 from kassa.llm.private_data import find_private_data
 from kassa.llm.quality import MEASURES, judge_quality
@@ -28,6 +29,10 @@ PRIVATE_KINDS = ["email", "ip", "card", "phone"]
 SECRET_KINDS = ["assign", "access", "hex"]
 
 
+#: Columns of documents that their manifest vouches for.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -116,3 +121,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether their ``received_text`` fits it."""
+    found = build_manifest(docs, MANIFEST_COLUMNS, received={"text": "received_text"})
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                        "folded_root", "verified")
