@@ -14,6 +14,7 @@ from kassa.llm.decontaminate import find_contamination
 from kassa.llm.expressions import total
 from kassa.llm.licenses import find_licenses
 from kassa.llm.manifest import build_manifest
+from kassa.llm.negatives import mine_hard_negatives
 from kassa.llm.packing import pack_sequences
 from kassa.llm.private_data import find_private_data
 from kassa.llm.quality import MEASURES, judge_quality
@@ -129,3 +130,8 @@ def checked_manifest(docs: DataFrame) -> DataFrame:
     siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
                         "folded_root", "verified")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
