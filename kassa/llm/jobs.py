@@ -16,6 +16,7 @@ from kassa.llm.licenses import find_licenses
 from kassa.llm.manifest import build_manifest
 from kassa.llm.negatives import mine_hard_negatives
 from kassa.llm.packing import pack_sequences
+from kassa.llm.pages import extract_main_text
 from kassa.llm.private_data import find_private_data
 from kassa.llm.quality import MEASURES, judge_quality
 from kassa.llm.repeats import remove_repeats
@@ -135,3 +136,9 @@ def checked_manifest(docs: DataFrame) -> DataFrame:
 def hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every fiftieth vector."""
     return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
