@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kassa.llm import packs as P
 
-ORDER = 3
+ORDER = 2
 PRIOR = 300.0
 ADDED = 0.1
 HELD_OUT_OF = 10
