@@ -108,9 +108,6 @@ def cluster_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vector table extended with hashed-trigram vectors for every
-    distinct line item it lacks."""
-    names = all_line_items(spark, tables_dir).select("item")
-    dim = I.name_vectors(spark, tables_dir).where(F.col("embeddings").isNotNull()).select(
-        F.size("embeddings").alias("d")).first()
-    return extend_vectors(I.name_vectors(spark, tables_dir), names, dim=dim["d"] if dim else 32)
+    """The vector table extended with vectors like its own for every distinct
+    line item it lacks."""
+    return extend_vectors(I.name_vectors(spark, tables_dir), all_line_items(spark, tables_dir).select("item"))

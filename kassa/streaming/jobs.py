@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,16 +180,31 @@ def fiscal_table(folders: StreamFolders, name: str = "fiscal") -> KeyedTable:
         F.max("latest").alias("latest"), F.sum("records").alias("records")])
 
 
-def metrics_table(folders: StreamFolders, writer: str = "pages") -> KeyedTable:
-    columns = [f.name for f in METRICS.fields[1:-1]]
-    return KeyedTable(folders.table("metrics"), "run_id", METRICS,
-                      lambda: [F.sum(c).alias(c) for c in columns], writer)
+def _summed_metrics() -> list[Column]:
+    return [F.sum(f.name).alias(f.name) for f in METRICS.fields[1:-1]]
 
 
-def vectors_table(folders: StreamFolders, writer: str = "fiscal") -> KeyedTable:
-    """A name keeps the first vector it got."""
-    return KeyedTable(folders.table("item_vectors"), "item", VECTORS,
-                      lambda: [F.min_by("vector", "batch_id").alias("vector")], writer)
+def metrics_table(folders: StreamFolders, log: str) -> KeyedTable:
+    """What one log adds to the metrics of each run."""
+    return KeyedTable(folders.table(f"metrics_{log}"), "run_id", METRICS, _summed_metrics)
+
+
+def read_metrics(spark: SparkSession, tables: list[KeyedTable]) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, [t.read(spark) for t in tables])
+    return rows.groupBy("run_id").agg(*_summed_metrics())
+
+
+def vectors_table(folders: StreamFolders, source: str) -> KeyedTable:
+    """Names that one stream brought; a name keeps the first vector it got."""
+    return KeyedTable(folders.table(f"item_vectors_{source}"), "item", VECTORS,
+                      lambda: [F.min_by("vector", "batch_id").alias("vector")])
+
+
+def read_vectors(spark: SparkSession, tables: list[KeyedTable]) -> DataFrame:
+    """Each name's vector.  Where both streams brought a name at the same time,
+    the first table's counts."""
+    rows = reduce(DataFrame.unionByName, [t.read(spark).withColumn("place", F.lit(i)) for i, t in enumerate(tables)])
+    return rows.groupBy("item").agg(F.min_by("vector", "place").alias("vector"))
 
 
 def daily_table(folders: StreamFolders) -> KeyedTable:
@@ -267,7 +283,7 @@ def stream_run_metrics(spark: SparkSession, page_source: str, fiscal_source: str
     fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
     run_to_completion(pages.writeStream.foreachBatch(merge_pages), folders.checkpoint("metrics_pages"))
     run_to_completion(fiscal.writeStream.foreachBatch(merge_fiscal), folders.checkpoint("metrics_fiscal"))
-    return metrics_table(folders).read(spark).drop("batch_id")
+    return read_metrics(spark, [by_pages, by_fiscal])
 
 
 def stream_daily_receipt_counts(spark: SparkSession, page_source: str, folders: StreamFolders,
@@ -335,12 +351,12 @@ def stream_item_vectors(spark: SparkSession, fiscal_source: str, lines_source: s
     A name takes its vector from ``stored`` (``item, embeddings``) if it has one
     there, else from the encoder, which sees only names new to the table.
     """
-    by_fiscal, by_lines = vectors_table(folders, "fiscal"), vectors_table(folders, "lines")
+    both = by_fiscal, by_lines = vectors_table(folders, "fiscal"), vectors_table(folders, "lines")
     stored = stored.where(F.col("embeddings").isNotNull()).select("item", "embeddings")
 
     def add(table: KeyedTable, names: DataFrame, batch_id: int) -> None:
         new = (names.where(F.col("item").isNotNull()).distinct()
-               .join(table.read(names.sparkSession), "item", "left_anti"))
+               .join(read_vectors(names.sparkSession, both), "item", "left_anti"))
         known = stored.join(new, "item", "left_semi").dropDuplicates(["item"]).withColumn("source", F.lit("stored"))
         encoded = encode_with(new.join(stored, "item", "left_anti"), load).withColumn("source", F.lit("encoded"))
         table.upsert(known.unionByName(encoded).select(
@@ -358,4 +374,4 @@ def stream_item_vectors(spark: SparkSession, fiscal_source: str, lines_source: s
     lines = read_log_stream(spark, lines_source, CHECK_LINES, max_files_per_trigger)
     run_to_completion(fiscal.writeStream.foreachBatch(add_purchased), folders.checkpoint("vectors_fiscal"))
     run_to_completion(lines.writeStream.foreachBatch(add_exported), folders.checkpoint("vectors_lines"))
-    return by_lines.read(spark).select("item", "vector.source", "vector.embeddings")
+    return read_vectors(spark, both).select("item", "vector.source", "vector.embeddings")

@@ -36,15 +36,15 @@ class KeyedTable:
     """One row per ``key``; ``merge`` gives the aggregates that join its versions.
 
     ``schema`` names the key, the merged columns and ``batch_id``, the last
-    batch that changed the row.  Each stream that writes to the table needs a
-    ``writer`` name of its own.  Choose ``buckets`` so that one fits a task.
+    batch that changed the row.  Only one stream may write to a table: a batch
+    that it repeats puts back the buckets as they were after that batch.
+    Choose ``buckets`` so that one fits a task.
     """
 
     path: str
     key: str
     schema: T.StructType
     merge: Callable[[], list[Column]]
-    writer: str = "stream"
     buckets: int = BUCKETS
     _written: list[str] = field(default_factory=list)
 
@@ -60,7 +60,7 @@ class KeyedTable:
         return self._load(spark, f"{self.path}/rows").drop("bucket")
 
     def pending(self, batch_id: int) -> str:
-        return f"{self.path}/pending/{self.writer}-{batch_id}"
+        return f"{self.path}/pending/{batch_id}"
 
     def prepare(self, rows: DataFrame, batch_id: int) -> None:
         """Merge ``rows`` with the buckets they touch, beside the table."""

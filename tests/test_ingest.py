@@ -44,3 +44,18 @@ def test_reingestion_changes_nothing_but_counts(spark, sf0001):
                      spark_rows(U.scraped_line_items(pages, fiscal)))
     literal = U.scraped_line_items_literal(twice_pages, twice_fiscal).count()
     assert literal == 4 * U.scraped_line_items_literal(pages, fiscal).count()
+
+
+def test_later_appends_win(spark, tmp_path):
+    """Made-up records of one receipt: the log got an old one first each time."""
+    from kassa.plans.lines import line_items_from_raw_logs
+    from kassa.sources.rawlog import append_jsonl_gz_text
+
+    page = '{"receipts":[{"key":"k","brandId":1,"createdDate":"2024-01-01T00:00:00"}],"brands":[{"id":1,"name":"b"}]}'
+    append = lambda body, log: append_jsonl_gz_text(spark.createDataFrame([(body,)], "body string"), f"{tmp_path}/{log}")
+    append(page, "pages")
+    for i in range(12):
+        append(f'{{"key":"k","items":[{{"name":"item {i}","price":1,"quantity":1}}]}}', "fiscal")
+        if i in (0, 1, 10, 11):
+            lines = line_items_from_raw_logs(spark, f"{tmp_path}/pages", f"{tmp_path}/fiscal")
+            assert [r["item"] for r in lines.collect()] == [f"item {i}"]

@@ -71,7 +71,7 @@ def test_approximate_lists_are_full(spark):
     """A few far points stand alone in their cells."""
     rows = [(f"n{i}", [i % 20 / 100, i // 20 / 100]) for i in range(400)] + [(f"far{i}", [50.0 * i + 50, 9.0]) for i in range(5)]
     pts = spark.createDataFrame(rows, "item string, vec array<double>")
-    counts = approx_knn(pts, 10, cell_size=40, probes=1).groupBy("item").count().collect()
+    counts = approx_knn(pts, 10, probes=1).groupBy("item").count().collect()
     assert len(counts) == 405 and {r["count"] for r in counts} == {10}
 
 

@@ -35,7 +35,7 @@ def test_approx_knn_recall(spark, request):
     tables_dir = request.getfixturevalue("sf0001").replace("sf0.001", "sf0.1")
     pts = N.points(I.name_vectors(spark, tables_dir))
     exact = {(r["item"], r["neighbor"]) for r in N.exact_knn(pts, 15).collect()}
-    approx = N.approx_knn(pts, 15, cell_size=200, probes=3).collect()
+    approx = N.approx_knn(pts, 15).collect()
     found = {(r["item"], r["neighbor"]) for r in approx}
     per_item = {}
     for r in approx:
@@ -214,6 +214,53 @@ def test_exact_knn_blocks_agree(spark, sf0001):
     assert forest_ok.count() > 0
 
 
+def test_search_skips_cells(spark):
+    """Groups of like points, more of them as the table grows: the compared
+    pairs grow with the points, not with their square."""
+    compared = {}
+    for groups in (15, 60):
+        rng = np.random.default_rng(groups)
+        centres = rng.normal(size=(groups, 8)) * 10
+        rows = [(f"p{i:05d}", (centres[i % groups] + rng.normal(size=8) * 0.1).tolist()) for i in range(groups * 100)]
+        pts = spark.createDataFrame(rows, "item string, vec array<double>")
+        found = N.exact_knn(pts, 5, block=100)
+        X = np.array([v for _, v in rows])
+        away = np.sqrt(((X[:200, None] - X) ** 2).sum(2))
+        away[np.arange(200), np.arange(200)] = np.inf
+        expected = {(rows[i][0], rank + 1): rows[j][0] for i in range(200) for rank, j in enumerate(np.argsort(away[i])[:5])}
+        got = {(r["item"], r["rank"]): r["neighbor"] for r in found.where("item < 'p00200'").collect()}
+        assert got == expected and found.count() == 5 * len(rows)
+        placed, cells = N.place_in_cells(pts, math.isqrt(len(rows)))
+        home = N._merge(N._search(placed, placed, 5, 100), 5)
+        visits = N.other_cells(placed, home, cells, 5).groupBy("cell").count().collect()
+        compared[groups] = int((cells.sizes ** 2).sum()) + sum(r["count"] * int(cells.sizes[r["cell"]]) for r in visits)
+    assert compared[60] < 8 * compared[15]  # four times the points; their square is 16 times as much
+
+
+def test_learnt_vectors_lie_among_the_stored_ones(spark, sf001):
+    """Stored names held back get vectors close to their own, and names without
+    a vector find more neighbours of their category than by spelling alone."""
+    from kassa.operators.embed import extend_vectors, hashed_trigram_vectors
+    stored = I.name_vectors(spark, sf001).where("embeddings is not null")
+    held = stored.where(F.pmod(F.xxhash64("item", F.lit(1)), F.lit(5)) == 0)
+    rest = stored.join(held, "item", "left_anti")
+    new = {r["item"]: r["embeddings"] for r in extend_vectors(rest, held).where("added").collect()}
+    cosines = [np.dot(r["embeddings"], new[r["item"]]) for r in held.collect()]
+    assert len(new) == len(cosines) and np.mean(cosines) > 0.85
+
+    labels = {r["name"]: r["category"] for r in I.check_lines(spark, sf001).where(
+        "category is not null and category <> 'Не определена'").groupBy("name").agg(F.min("category").alias("category")).collect()}
+
+    def hits(vectors: dict) -> float:
+        known = [n for n in vectors if n in labels and n not in new]
+        grid, asked = np.array([vectors[n] for n in known]), [n for n in new if n in labels]
+        return np.mean([labels[known[int((grid @ vectors[n]).argmax())]] == labels[n] for n in asked])
+
+    learnt = {r["item"]: np.array(r["embeddings"]) for r in extend_vectors(rest, held).collect()}
+    spelt = {r["item"]: np.array(r["embeddings"]) for r in hashed_trigram_vectors(stored).collect()}
+    assert hits(learnt) > hits(spelt)
+
+
 def test_trigram_vectors_are_unit_and_spelling_aware(spark):
     from kassa.operators.embed import extend_vectors, hashed_trigram_vectors
     names = spark.createDataFrame([("Молоко 1л",), ("МОЛОКО 1л",), ("Молоко 2л",), ("Шампунь",),

@@ -100,7 +100,7 @@ def test_batch_stopped_before_its_commit_counts_once(spark, odd):
 
 def test_batch_rewrites_only_the_buckets_of_its_keys(spark):
     folders = J.StreamFolders(tempfile.mkdtemp(prefix="kassa-buckets-"))
-    table = J.metrics_table(folders)
+    table = J.metrics_table(folders, "pages")
     row = lambda run: spark.createDataFrame([(run, 1, 0, 2, 0, 0)], ", ".join(
         f"{f.name} long" for f in J.METRICS.fields[:-1]))
     files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(table.path + "/rows") for f in fs if f.endswith(".parquet")}
@@ -112,6 +112,25 @@ def test_batch_rewrites_only_the_buckets_of_its_keys(spark):
     assert {r["run_id"]: r["pages"] for r in table.read(spark).collect()} == {r: 1 + (r == 3) for r in range(20)}
 
 
+def test_repeated_batch_keeps_what_the_other_stream_added(spark):
+    """A fiscal batch stops before its commit, pages land, and it is repeated."""
+    folders = J.StreamFolders(tempfile.mkdtemp(prefix="kassa-shared-"))
+    row = lambda *counts: spark.createDataFrame([(1, *counts)], ", ".join(f"{f.name} long" for f in J.METRICS.fields[:-1]))
+    both = J.metrics_table(folders, "pages"), J.metrics_table(folders, "fiscal")
+    both[1].upsert(row(0, 0, 0, 5, 1), 0)
+    both[0].upsert(row(3, 1, 30, 0, 0), 0)
+    J.metrics_table(folders, "fiscal").upsert(row(0, 0, 0, 5, 1), 0)
+    assert [tuple(r) for r in J.read_metrics(spark, both).collect()] == [(1, 3, 1, 30, 5, 1)]
+
+    vectors = lambda names: spark.createDataFrame([(n, ("encoded", [1.0])) for n in names], 
+                                                  "item string, vector struct<source:string,embeddings:array<float>>")
+    both = J.vectors_table(folders, "fiscal"), J.vectors_table(folders, "lines")
+    both[0].upsert(vectors("ab"), 0)
+    both[1].upsert(vectors("bcd"), 0)
+    J.vectors_table(folders, "fiscal").upsert(vectors("ab"), 0)
+    assert sorted(r["item"] for r in J.read_vectors(spark, both).collect()) == list("abcd")
+
+
 def test_daily_counts_follow_a_receipt_to_another_day(spark, tmp_path):
     """An earlier-fetched listing arrives late and moves the only receipt of a day."""
     folders = J.StreamFolders(f"{tmp_path}/work")
