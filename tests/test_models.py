@@ -161,10 +161,54 @@ def test_density_clusters_differ_in_density_and_nest(spark):
         assert common[g] >= 0 and found.count(common[g]) >= 70
     assert len(set(common.values())) == 3
     assert all(whole[f"z{i}"] == -1 for i in range(3))
-    banded = D.density_clusters(forest, pts.select("item"), 30, band=60)
+    banded = D.density_clusters(forest, pts.select("item"), 30, largest=60)
     assert {r["item"]: r["cluster"] for r in banded.collect()} == whole
 
 
+def _best_clusters(nodes: set, edges: list, least: int, birth: float | None = None) -> tuple[float, list]:
+    """The published method from the top down: the longest edge is cut again and
+    again.  Returns the greatest stability and the clusters that have it; all
+    points together, without a ``birth``, are no cluster."""
+    members, stability, inner = nodes, 0.0, (0.0, [])
+    since = lambda weight: 1 / weight - (birth or 0.0)
+    while edges:
+        *edges, (weight, u, v) = edges
+        side = {u}
+        while grown := {n for _, *ends in edges if (ends[0] in side) != (ends[1] in side) for n in ends} - side:
+            side |= grown
+        large, small = sorted((side, nodes - side), key=len, reverse=True)
+        within = lambda part: [e for e in edges if e[1] in part]
+        if len(small) >= least:
+            stability += len(nodes) * since(weight)
+            found = [_best_clusters(part, within(part), least, 1 / weight) for part in (large, small)]
+            inner = sum(f[0] for f in found), [c for f in found for c in f[1]]
+            break
+        if len(large) < least:
+            stability += len(nodes) * since(weight)
+            break
+        stability += len(small) * since(weight)
+        nodes, edges = large, within(large)
+    return (stability, [members]) if birth is not None and stability >= inner[0] else inner
+
+
+def test_density_clusters_equal_cutting_from_the_top(spark):
+    """Made-up points of uneven density; small parts make Spark take many bands."""
+    rng = np.random.default_rng(11)
+    rows = [(f"p{i:03d}", (rng.normal(0, 0.2 + i % 3, 2) + [12 * (i % 5), 9 * (i % 2)]).tolist()) for i in range(240)]
+    pts = spark.createDataFrame(rows, "item string, vec array<double>")
+    near = N.exact_knn(pts, len(rows) - 1).withColumnRenamed("distance", "weight")
+    forest = D.spanning_forest(near, pts.select("item")).checkpoint()
+    edges = sorted((r["weight"], r["src"], r["dst"]) for r in forest.collect())
+    assert len(edges) == 239
+    expected = sorted(map(sorted, _best_clusters({i for i, _ in rows}, edges, 10)[1]))
+    for largest in (1_000_000, 60):
+        labels = {}
+        for r in D.density_clusters(forest, pts.select("item"), 10, largest).collect():
+            labels.setdefault(r["cluster"], []).append(r["item"])
+        labels.pop(-1, None)
+        assert len(expected) > 2 and sorted(map(sorted, labels.values())) == expected
+
+
 def test_too_few_points_are_all_noise(spark):
     rows = [(f"p{i}", [float(i), 0.0]) for i in range(10)]  # made-up points
     pts = spark.createDataFrame(rows, "item string, vec array<double>")
