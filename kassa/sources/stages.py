@@ -75,7 +75,8 @@ def _code_digest() -> str:
     return h.hexdigest()[:12]
 
 
-def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build,
+                   partition_by: list[str] | None = None) -> DataFrame:
     """The stage ``name`` for these exact input files, built at most once.
 
     Like an asset materialization: the stage is written below the shared
@@ -91,5 +92,5 @@ def reusable_stage(spark: SparkSession, name: str, inputs: list[str], build) ->
     # Each writer has a folder of its own and Spark marks it last, so jobs
     # never see part of a stage, also where a rename copies file by file.
     if not _complete_copies(spark, path):
-        write_stage(build(), f"{path}/{uuid.uuid4().hex}")
+        write_stage(build(), f"{path}/{uuid.uuid4().hex}", partition_by)
     return read_stage(spark, _complete_copies(spark, path)[0])
