@@ -30,21 +30,44 @@ BLOCK = 1.5
 #: Fixed phrases and the label each one stands for.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Terms that the licenses of one family add, by the ending of their label.
+CC_TERMS = {"nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
+CC_BARS = "NonCommercial Non Commercial ShareAlike Share Alike NoDerivatives NoDerivs Derivatives"
+
+
+def _cc_template(endings: str) -> tuple[str, str, str, str]:
+    terms = [CC_TERMS[e] for e in endings.split("-") if e]
+    name = "-".join(["Creative Commons Attribution", *terms])
+    bars = " ".join(t for t in CC_TERMS.values() if t not in terms) if terms else CC_BARS
+    return ("-".join(filter(None, ["cc-by", endings])),
+            f"This work is licensed under a {name} 4.0 International License", name, bars)
+
+
 #: Common license notices: label, text and, if others are worded alike, the
-#: words of the text that no block may lack.
+#: words of the text that no block may lack and words that none may hold.
 TEMPLATES = [
     ("mit", "Released under the MIT License", "MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License", "General"),
+            "terms of the GNU General Public License", "General", "Lesser Library Affero"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License", "Lesser General"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License", "Affero General"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     "Creative Commons Attribution"),
+    *map(_cc_template, ["", "nc", "sa", "nd", "nc-sa", "nc-nd"]),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or "
+            "neighboring rights to this work"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      "Mozilla 2"),
+    ("epl-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License 2.0", "Eclipse 2"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
 FOUND = ("n_words long, phrases array<struct<label: string, word: long>>, "
@@ -57,13 +80,14 @@ class Templates:
     def __init__(self, templates: list[tuple[str, ...]], frequency: dict[bytes, int],
                  threshold: float):
         self.rows = []
-        for label, text, *names in templates:
+        for label, text, *other in templates:
+            names, barred = (set(letter_words(w)) for w in (*other, "", "")[:2])
             words = set(letter_words(text))
             order = sorted(words, key=lambda w: (frequency.get(w, 0), w))
             if order:
                 need = max(1, math.ceil(threshold * len(order) - 1e-9))
                 reach = math.ceil(BLOCK * len(letter_words(text)))
-                self.rows.append((label, order, need, reach, set(letter_words(" ".join(names)))))
+                self.rows.append((label, order, need, reach, names, barred))
         self.rare = {w for _, order, need, *_ in self.rows for w in order[:len(order) - need + 1]}
 
     def notices(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
@@ -72,13 +96,14 @@ class Templates:
         if self.rare.isdisjoint(words):
             return []
         present, found = set(words), []
-        for label, order, need, reach, names in self.rows:
+        for label, order, need, reach, names, barred in self.rows:
             first = next((i for i, w in enumerate(order) if w in present), len(order))
             if len(order) - first < need or sum(w in present for w in order) < need or not names <= present:
                 continue
             known = set(order)
             found += [(label, a, z, n / len(order)) for a, z, n in
-                      _blocks([(i, w) for i, w in enumerate(words) if w in known], need, reach, names)]
+                      _blocks([(i, w) for i, w in enumerate(words) if w in known], need, reach, names)
+                      if barred.isdisjoint(words[a:z])]
         return sorted(found)
 
 
@@ -147,9 +172,11 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, ...]] = TEMPLATES,
 
     Adds ``n_words``; ``phrases``, each place of a fixed phrase with its label
     and first word; and ``notices``, each block that holds at least the share
-    ``threshold`` of a template's distinct words and all words that the template
-    requires, with that share.  Words count from 0.  A null or empty text has
-    none of these; input columns with these names are replaced.
+    ``threshold`` of a template's distinct words, all words that the template
+    requires and none that it bars, with that share.  Words count from 0.  Of
+    equally full blocks that overlap, the first counts.  A null or empty text has
+    none of these; repeated rows are read each by itself; input columns with
+    these names are replaced.
     """
     wanted = {w for _, text, *_ in templates for w in letter_words(text)}
     ordered = Templates(templates, word_frequencies(docs, wanted), threshold)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kassa.operators.joins import lookup_join
 from kassa.sources.stages import materialize
 
 VALUE = "[A-Za-z0-9+/_.=-]"
@@ -85,3 +86,32 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
              .groupBy("place").agg(F.array_sort(F.collect_list(secret)).alias("secrets")))
     return held.join(found, "place", "left").select(
         "doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
+
+
+def mask_secrets(docs: DataFrame, owner: str = "source", owners: int = OWNERS) -> DataFrame:
+    """``docs`` with live-looking secrets replaced by ``[SECRET]``.
+
+    Widely copied examples stay, as do null and empty texts and texts without
+    secrets.  Equal rows are masked alike.
+    """
+    key = F.sha2("text", 256)
+    held = materialize(docs.select(key.alias("__key__"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+                                   F.inline(candidates(F.col("text")))), "candidates")
+    live = (held.groupBy("hash").agg(F.count_distinct("owner").alias("owners"))
+            .where(F.col("owners") <= owners).select("hash"))
+    spans = held.join(live, "hash").groupBy("__key__").agg(
+        F.array_sort(F.collect_set(F.struct("start", (-F.col("end")).alias("end")))).alias("__live__"))
+
+    def replace(done: Column, span: Column) -> Column:
+        """The text up to the end of a span that starts behind the last one."""
+        new = F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, span["start"].cast("int") - done["at"]),
+                       F.lit("[SECRET]"))
+        behind = span["start"] >= done["at"]
+        return F.struct(F.when(behind, new).otherwise(done["text"]).alias("text"),
+                        F.greatest(done["at"], -span["end"].cast("int")).alias("at"))
+
+    masked = F.aggregate("__live__", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), replace,
+                         lambda d: F.concat(d["text"], F.substring(F.col("text"), d["at"] + 1, F.length("text"))))
+    return (lookup_join(docs.withColumn("__key__", key), spans, "__key__", "left")
+            .withColumn("text", F.when(F.col("__live__").isNull(), F.col("text")).otherwise(masked))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -27,6 +27,18 @@ def test_notices_hold_the_license_name(spark):
     assert [[n["label"] for n in found[i]["notices"]] for i in range(6)] == [[], ["apache-2.0"], [], [], [], ["mit"]]
 
 
+def test_licenses_of_one_family_keep_apart(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the "
+           "GNU {}General Public License as published")
+    texts = {cc.format(""): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-ShareAlike"): "cc-by-sa",
+             cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa", cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+             cc.format("-NoDerivatives"): "cc-by-nd", gnu.format("program", ""): "gpl",
+             gnu.format("library", "Lesser "): "lgpl", gnu.format("program", "Affero "): "agpl"}
+    found = by_id(find_licenses(documents(spark, [*texts, *texts])))
+    assert [[n["label"] for n in found[i]["notices"]] for i in range(2 * len(texts))] == [[t] for t in texts.values()] * 2
+
+
 def test_filters_lose_no_block(spark):
     """Compare with counting shared words in every block of every text."""
     template = "a b c d e f"
