@@ -1,8 +1,10 @@
 """Prepare a corpus for training: drop poor documents, near duplicates and
-benchmark leaks, mask personal data, and pack the rest into sequences.
+benchmark leaks, mask personal data and secrets, and pack the rest into sequences.
 
 Each stage reads what the one before it wrote, so a lost executor or a stopped
-run costs one stage at most.
+run costs one stage at most.  Null texts count as empty and so are poor; rows
+with the same id are judged each by itself, until one of equal texts is left.
+Further columns pass through to the last stage, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from kassa.llm.jobs import tokenizer_path
 from kassa.llm.packing import pack_sequences
 from kassa.llm.private_data import mask_private_data
 from kassa.llm.quality import drop_poor_documents
+from kassa.llm.secrets import mask_secrets
 from kassa.llm.simhash import drop_near_duplicates
 from kassa.sources.stages import materialize
 from kassa.sources.tables import read_table
@@ -38,8 +41,8 @@ def keep_unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with placeholders for personal data."""
-    return mask_private_data(docs)
+    """All documents, with placeholders for personal data and live-looking secrets."""
+    return mask_private_data(mask_secrets(docs))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
