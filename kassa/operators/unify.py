@@ -26,9 +26,13 @@ def _api_lines(receipts: DataFrame, brands: DataFrame, fiscal: DataFrame) -> Dat
                           brands.select("brand_id", F.col("name").alias("brand_name"),
                                         F.col("description").alias("brand_type")),
                           "brand_id", "inner")
-    joined = branded.join(fiscal.select("key", "items"), "key", "inner")
-    exploded = joined.select("created_date", "brand_name", "brand_type",
-                             F.explode_outer("items").alias("it"))
+    return item_lines(branded.join(fiscal.select("key", "items"), "key", "inner"))
+
+
+def item_lines(purchases: DataFrame) -> DataFrame:
+    """Unified lines of receipts with their brand and ``items``."""
+    exploded = purchases.select("created_date", "brand_name", "brand_type",
+                                F.explode_outer("items").alias("it"))
     return exploded.select(
         parse_iso_local(F.col("created_date"), "createdDate").alias("timestamp"),
         "brand_name", "brand_type",

@@ -21,7 +21,8 @@ from kassa.functions.json import is_json_object
 from kassa.operators import receipts as R
 from kassa.operators import reports as Rep
 from kassa.operators.embed import Encoder, encode_with
-from kassa.operators.unify import _api_lines
+from kassa.operators.joins import lookup_join
+from kassa.operators.unify import item_lines
 from kassa.schemas import CHECK_LINES, FISCAL_BODY, PAGE_BODY
 from kassa.streaming.logs import (FISCAL_LOG, PAGE_LOG, read_log_stream, run_to_completion,
                                   write_batch)
@@ -56,6 +57,9 @@ FISCAL = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+#: A receipt's earliest listing and its newest fiscal record; either may be missing yet.
+PURCHASES = T.StructType([RECEIPTS["key"], RECEIPTS["first"], FISCAL["latest"], T.StructField("batch_id", T.LongType())])
+
 BRANDS = T.StructType([
     T.StructField("brand_id", T.LongType()),
     T.StructField("b", T.StructType([
@@ -184,6 +188,11 @@ def _summed_metrics() -> list[Column]:
     return [F.sum(f.name).alias(f.name) for f in METRICS.fields[1:-1]]
 
 
+def purchases_table(folders: StreamFolders) -> KeyedTable:
+    return KeyedTable(folders.table("purchases"), "key", PURCHASES, lambda: [
+        F.min("first").alias("first"), F.max("latest").alias("latest")])
+
+
 def metrics_table(folders: StreamFolders, log: str) -> KeyedTable:
     """What one log adds to the metrics of each run."""
     return KeyedTable(folders.table(f"metrics_{log}"), "run_id", METRICS, _summed_metrics)
@@ -318,29 +327,39 @@ def stream_daily_receipt_counts(spark: SparkSession, page_source: str, folders:
 
 def stream_line_items(spark: SparkSession, page_source: str, fiscal_source: str,
                       folders: StreamFolders, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain the API line items as pages and fiscal records land, in any
-    order: receipts, brands and current fiscal records are keyed tables, and a
-    newer record replaces a key's lines.  The line table is joined from them
-    once both streams are through."""
-    receipts, brands = receipts_table(folders, "line_receipts"), brands_table(folders)
-    fiscal = fiscal_table(folders, "line_fiscal")
-
-    def merge_pages(batch: DataFrame, batch_id: int) -> None:
-        _quarantine_pages(folders, batch, batch_id)
-        receipts.upsert(_receipt_batch(batch), batch_id)
-        brands.upsert(_brand_batch(batch), batch_id)
+    """Maintain the API line items as pages and fiscal records land, in any order.
 
-    def merge_fiscal(batch: DataFrame, batch_id: int) -> None:
-        _quarantine_fiscal(folders, batch, batch_id)
-        fiscal.upsert(_fiscal_batch(batch), batch_id)
+    Both logs are one stream.  Its state is a table with a row per receipt: the
+    earliest listing and the newest fiscal record.  A batch rewrites only the
+    buckets of its receipts, and a newer record so replaces a receipt's lines.
+    Reading the lines unfolds these rows; only brand names are looked up, as
+    they can change for receipts of any age.
+    """
+    purchases, brands = purchases_table(folders), brands_table(folders)
 
-    pages = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger)
-    records = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger)
-    run_to_completion(pages.writeStream.foreachBatch(merge_pages), folders.checkpoint("lines_pages"))
-    run_to_completion(records.writeStream.foreachBatch(merge_fiscal), folders.checkpoint("lines_fiscal"))
-    lines = _api_lines(read_receipts(spark, receipts), read_brands(spark, brands), read_fiscal(spark, fiscal))
-    lines.write.mode("overwrite").parquet(folders.table("line_items"))
-    return spark.read.parquet(folders.table("line_items"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        pages, fiscal = (batch.where(F.col("log") == log).drop("log") for log in ("page", "fiscal"))
+        _quarantine_pages(folders, pages, batch_id)
+        _quarantine_fiscal(folders, fiscal.drop("page_num"), batch_id)
+        purchases.upsert(_receipt_batch(pages).select("key", "first").unionByName(
+            _fiscal_batch(fiscal).select("key", "latest"), allowMissingColumns=True), batch_id)
+        brands.upsert(_brand_batch(pages), batch_id)
+
+    pages = read_log_stream(spark, page_source, PAGE_LOG, max_files_per_trigger).withColumn("log", F.lit("page"))
+    fiscal = read_log_stream(spark, fiscal_source, FISCAL_LOG, max_files_per_trigger).withColumn("log", F.lit("fiscal"))
+    both = pages.unionByName(fiscal, allowMissingColumns=True)
+    run_to_completion(both.writeStream.foreachBatch(merge), folders.checkpoint("lines"))
+    return read_line_items(spark, purchases, brands)
+
+
+def read_line_items(spark: SparkSession, purchases: KeyedTable, brands: KeyedTable) -> DataFrame:
+    """The lines of all receipts that have a known brand and a fiscal record."""
+    complete = purchases.read(spark).where("first is not null and latest is not null").select(
+        F.col("first.brand_id").alias("brand_id"), F.col("first.created_date").alias("created_date"),
+        R.items_struct(F.from_json("latest.body", FISCAL_BODY)["items"]).alias("items"))
+    names = read_brands(spark, brands).select(
+        "brand_id", F.col("name").alias("brand_name"), F.col("description").alias("brand_type"))
+    return item_lines(lookup_join(complete, names, "brand_id"))
 
 
 def stream_item_vectors(spark: SparkSession, fiscal_source: str, lines_source: str, stored: DataFrame,

@@ -131,6 +131,32 @@ def test_repeated_batch_keeps_what_the_other_stream_added(spark):
     assert sorted(r["item"] for r in J.read_vectors(spark, both).collect()) == list("abcd")
 
 
+def test_a_few_receipts_rewrite_only_their_buckets(spark, tmp_path):
+    """Made-up receipts: records land before or after their page, and a newer
+    one replaces the lines of its receipt."""
+    folders = J.StreamFolders(f"{tmp_path}/work")
+
+    def land(minute: int, pages: range, records: range, item: str) -> dict:
+        at = dt.datetime(2024, 1, 1, 0, minute)
+        listed = ",".join(f'{{"key":"k{i}","brandId":1,"createdDate":"2024-01-01T00:00:00"}}' for i in pages)
+        spark.createDataFrame([(minute, 0, at, f'{{"receipts":[{listed}],"brands":[{{"id":1,"name":"b"}}]}}')], J.PAGE_LOG) \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
+        bodies = [(minute, at, f'{{"key":"k{i}","items":[{{"name":"{item} {i}"}}]}}') for i in records]
+        spark.createDataFrame(bodies, J.FISCAL_LOG).coalesce(1).write.mode("append").parquet(f"{tmp_path}/fiscal")
+        lines = J.stream_line_items(spark, f"{tmp_path}/pages", f"{tmp_path}/fiscal", folders)
+        return sorted(r["item"] for r in lines.collect())
+
+    rows = f"{tmp_path}/work/tables/purchases/rows"
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(rows) for f in fs if f.endswith(".parquet")}
+    assert land(1, range(200), range(100, 300), "old") == sorted(f"old {i}" for i in range(100, 200))
+    before = files()
+    assert land(2, range(200, 203), range(3), "new") == sorted(
+        [f"old {i}" for i in range(100, 203)] + [f"new {i}" for i in range(3)])
+    assert 0 < len(files() - before) <= 6 < len(before)
+    assert land(0, range(0), range(3), "late") == sorted(
+        [f"old {i}" for i in range(100, 203)] + [f"new {i}" for i in range(3)])
+
+
 def test_daily_counts_follow_a_receipt_to_another_day(spark, tmp_path):
     """An earlier-fetched listing arrives late and moves the only receipt of a day."""
     folders = J.StreamFolders(f"{tmp_path}/work")
