@@ -13,8 +13,10 @@ sorting with a difference cover:
    bytes, one block of the order after the other, which bounds memory and
    disk.
 
-Strings are compared by 64-bit hashes.  A chance match needs two independent
-hashes to collide, that of the string and that of a covered suffix within it.
+Strings are compared by 64-bit hashes, and matches are not checked against the
+bytes.  Two different strings with equal hashes would both be removed if their
+suffixes are among those left in step 2.  The expected number of such pairs grows
+with the square of the corpus: about 2 for 30 GB of text, 2,000 for 1 TB.
 """
 
 from __future__ import annotations
