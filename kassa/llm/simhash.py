@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassa.llm.components import connected_components
 from kassa.llm.texts import per_text, text_bytes
+from kassa.operators.components import connected_components
 from kassa.sources.stages import materialize
 
 SHINGLE_WORDS = 3
