@@ -42,7 +42,7 @@ def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
                              R.land_fiscal(I.fiscal_log(spark, tables_dir)))
 
 
-def _stored_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, tables_dir, "receipt_details_by_key", ["page_log", "fiscal_log"],
                    lambda: S.by_key(_details(spark, tables_dir)), "bucket")
 
@@ -55,7 +55,7 @@ def receipt_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipts_by_id(spark: SparkSession, tables_dir: str, ids: Iterable[str | None] = EXAMPLE_IDS) -> DataFrame:
     """Details of the given receipts, telling which ids do not exist."""
     asked = spark.createDataFrame([(i,) for i in ids], "receipt_id string")
-    return S.receipts_by_id(_stored_details(spark, tables_dir), asked)
+    return S.receipts_by_id(stored_details(spark, tables_dir), asked)
 
 
 def search_receipts(spark: SparkSession, tables_dir: str, query: str = "молоко",
@@ -63,7 +63,7 @@ def search_receipts(spark: SparkSession, tables_dir: str, query: str = "моло
     """Case-insensitive search by brand, till owner or item name, paged."""
     logs = ["page_log", "fiscal_log"]
     by_text = _stored(spark, tables_dir, "receipts_by_text", logs,
-                      lambda: X.receipts_by_text(_stored_details(spark, tables_dir)), "bucket")
+                      lambda: X.receipts_by_text(stored_details(spark, tables_dir)), "bucket")
     by_piece = _stored(spark, tables_dir, "texts_by_piece", logs, lambda: X.texts_by_piece(by_text))
     return X.search_index(by_piece, by_text, query, limit, offset)
 
