@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from kassa.functions.labels import sentinel_to_null
 
 
-def monthly_prices(lines: DataFrame) -> DataFrame:
-    """``item, month, price``: the median price of each item and month.
+def median_prices(lines: DataFrame, *by: str) -> DataFrame:
+    """The columns ``by`` and ``price``, the median price of their lines.
 
     Of an even number of prices the upper middle one counts.  Equal prices
     are counted before they are ordered, so a common item stays small.
     """
-    counts = lines.groupBy("item", "month", "item_price").agg(F.count("*").alias("n"))
-    month = Window.partitionBy("item", "month")
-    ranked = counts.select("item", "month", "item_price", F.sum("n").over(month).alias("all"),
-                           F.sum("n").over(month.orderBy("item_price")).alias("upto"))
+    counts = lines.groupBy(*by, "item_price").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*by)
+    ranked = counts.select(*by, "item_price", F.sum("n").over(group).alias("all"),
+                           F.sum("n").over(group.orderBy("item_price")).alias("upto"))
     return (ranked.where(F.col("upto") > F.floor(F.col("all") / 2))
-            .groupBy("item", "month").agg(F.min("item_price").alias("price")))
+            .groupBy(*by).agg(F.min("item_price").alias("price")))
 
 
 def category_price_index(lines: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def category_price_index(lines: DataFrame) -> DataFrame:
     votes = rows.where("item_type is not null").groupBy("item", "item_type").agg(F.count("*").alias("n"))
     category = votes.groupBy("item").agg(F.min(F.struct(-F.col("n"), "item_type"))["item_type"].alias("item_type"))
     history = Window.partitionBy("item").orderBy("month")
-    matched = (monthly_prices(rows)
+    matched = (median_prices(rows, "item", "month")
                .select("item", "month", F.log(F.col("price") / F.lag("price").over(history)).alias("growth"),
                        F.lag("month").over(history).alias("last"))
                .where(F.col("last") == F.add_months("month", -1)))

@@ -1,7 +1,8 @@
 """Serving landed receipts: filtering, full records, text search, paging.
 
-Ordering for search and paging is a distributed top-k (``orderBy`` +
-``limit``): only ``offset + limit`` rows are ever ranked.
+Search results are ordered by a distributed top-k (``orderBy`` + ``limit``):
+only ``offset + limit`` rows are ever ranked.  Pages of all receipts are read
+from a table that is stored in order.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from kassa.functions.timestamps import parse_iso_local
 from kassa.operators.joins import lookup_join
+from kassa.operators.numbering import number_rows
 
 
 #: Parts of the table of receipt details; a lookup reads those of its keys.
 KEY_BUCKETS = 32
+#: Receipts in each part of the table from which pages are read.
+RANKS = 1_000_000
 
 
 def _blank(value) -> bool:
@@ -126,12 +130,22 @@ def search_receipts(details: DataFrame, query: str, limit: int = 50, offset: int
     return page_of_newest(matches, offset, limit, 1).select("position", "key", "created_at", "brand_name")
 
 
-def page_receipts(receipts: DataFrame, page_num: int = 0, limit: int = 10) -> DataFrame:
-    """One page of receipts, newest first; 0-based positions and has_more."""
-    offset = page_num * limit
-    rows = receipts.select("key", parse_iso_local(F.col("created_date"), "createdDate")
-                           .alias("created_at"))
-    total = receipts.count()
-    page = page_of_newest(rows, offset, limit, 0)
-    return page.select("position", "key", "created_at",
-                       F.lit(total > offset + limit).alias("has_more"))
+def by_rank(receipts: DataFrame) -> DataFrame:
+    """Receipts newest first, with their 0-based ``position`` and the ``part``
+    of ``RANKS`` positions that it falls in."""
+    rows = receipts.select("key", parse_iso_local(F.col("created_date"), "createdDate").alias("created_at"))
+    return number_rows(rows, _newest_first(), "position").withColumn("part", F.floor(F.col("position") / RANKS))
+
+
+def page_receipts(ranked: DataFrame, page_num: int = 0, limit: int = 10) -> DataFrame:
+    """One page of receipts stored ``by_rank``; 0-based positions and has_more.
+
+    However deep the page, only the parts that hold it are read.
+    """
+    first, after = page_num * limit, (page_num + 1) * limit
+    rows = ranked.where(F.col("part").between(first // RANKS, after // RANKS)
+                        & F.col("position").between(first, after))
+    # One row more than the page tells whether others follow.
+    has_more = F.max("position").over(Window.partitionBy()) == after
+    return rows.select(F.col("position").cast("int").alias("position"), "key", "created_at",
+                       has_more.alias("has_more")).where(F.col("position") < after)

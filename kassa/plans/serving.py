@@ -1,7 +1,7 @@
 """Serving plans over the landed receipts: filter, details, search, pages.
 
 Requests for a few receipts read stored tables, which are written once per set
-of input files: receipts by month, details by key, and the search index.
+of input files: receipts by month and by rank, details by key, and the search index.
 """
 
 from __future__ import annotations
@@ -71,4 +71,6 @@ def search_receipts(spark: SparkSession, tables_dir: str, query: str = "моло
 def page_receipts(spark: SparkSession, tables_dir: str, page_num: int = 3,
                   limit: int = 10) -> DataFrame:
     """One page of landed receipts, newest first, with a has-more flag."""
-    return S.page_receipts(R.land_receipts(I.page_log(spark, tables_dir)), page_num, limit)
+    stored = _stored(spark, tables_dir, "receipts_by_rank", ["page_log"],
+                     lambda: S.by_rank(R.land_receipts(I.page_log(spark, tables_dir))), "part")
+    return S.page_receipts(stored, page_num, limit)

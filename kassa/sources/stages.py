@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,15 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back."""
-    write_stage(df, path)
+def stage(df: DataFrame, path: str, counts: dict[str, int] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table read back.
+
+    ``counts`` gets the number of rows by path, observed while they are written.
+    """
+    written = Observation()
+    write_stage(df if counts is None else df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+    if counts is not None:
+        counts[path] = written.get["rows"]
     return read_stage(df.sparkSession, path)
 
 
