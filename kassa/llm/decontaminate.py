@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -46,35 +46,44 @@ class WindowIndex:
     """The windows of a block of benchmark items, by length.
 
     An item shorter than a window is one window of its own length; an item
-    without words has none.
+    without words has none.  A window is kept as its hash and its place among
+    the words of all items, so the index takes about 20 bytes a word.
     """
 
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
+        self.names, counts, words = [], [], array("I")
         for item_id, text in items:
-            words = letter_words(text)
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-            length = min(window, len(ids))
-            for i in range(len(ids) - length + 1 if length else 0):
-                found[length][tuple(ids[i:i + length])].add(item_id)
+            before = len(words)
+            words.extend(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in letter_words(text))
+            self.names.append(item_id)
+            counts.append(len(words) - before)
+        self.words = np.array(words, dtype=np.uint32)
+        owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        lengths = np.minimum(window, np.array(counts, dtype=np.int64))
+        last_starts = np.cumsum(counts, dtype=np.int64) - lengths
         self.by_length = []
-        for length, windows in sorted(found.items()):
-            rows = np.array(list(windows), dtype=np.uint64)
-            hashes = np.array([_hashes(r, length)[0] for r in rows], dtype=np.uint64)
-            order = np.argsort(hashes, kind="stable")
-            owners = [sorted(x for x in s if x is not None) for s in windows.values()]
-            self.by_length.append((length, hashes[order], rows[order],
-                                   [owners[i] for i in order]))
+        for length in np.unique(lengths[lengths > 0]):
+            starts = np.flatnonzero((lengths[owner] == length) & (np.arange(len(owner)) <= last_starts[owner]))
+            hashes = _hashes(self.words, int(length))[starts]
+            order = np.lexsort((owner[starts], hashes))
+            hashes, starts = hashes[order], starts[order]
+            # A window that an item repeats is kept once.
+            again = (hashes[1:] == hashes[:-1]) & (owner[starts[1:]] == owner[starts[:-1]])
+            for j in range(length):
+                again &= self.words[starts[1:] + j] == self.words[starts[:-1] + j]
+            kept = np.concatenate(([True], ~again))
+            starts = starts[kept]
+            self.by_length.append((int(length), hashes[kept], starts.astype(np.int32), owner[starts]))
 
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an occurrence of a window, and the items found."""
         get = self.vocabulary.get
-        ids = np.fromiter((get(w, 0) for w in words), dtype=np.uint64, count=len(words))
+        ids = np.fromiter((get(w, 0) for w in words), dtype=np.uint32, count=len(words))
         edges = np.zeros(len(ids) + 1, dtype=np.int64)
         unknown = np.concatenate(([0], np.cumsum(ids == 0)))
-        items: set[str] = set()
-        for length, hashes, rows, owners in self.by_length:
+        items: set[int] = set()
+        for length, hashes, places, owners in self.by_length:
             if len(ids) < length:
                 continue
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
@@ -84,14 +93,15 @@ class WindowIndex:
             first = np.searchsorted(hashes, wanted)
             last = np.searchsorted(hashes, wanted, side="right")
             for k in np.flatnonzero(last > first):
-                start = starts[k]
-                for row in range(first[k], last[k]):
-                    if np.array_equal(rows[row], ids[start:start + length]):
-                        edges[start] += 1
-                        edges[start + length] -= 1
-                        items.update(owners[row])
-                        break
-        return np.cumsum(edges[:-1]) > 0, items
+                start, rows = starts[k], slice(first[k], last[k])
+                same = np.ones(last[k] - first[k], dtype=bool)
+                for j in range(length):
+                    same &= self.words[places[rows] + j] == ids[start + j]
+                if same.any():
+                    edges[start] += 1
+                    edges[start + length] -= 1
+                    items.update(owners[rows][same].tolist())
+        return np.cumsum(edges[:-1]) > 0, {self.names[i] for i in items} - {None}
 
 
 def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
