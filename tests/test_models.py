@@ -319,3 +319,10 @@ def test_trigram_vectors_are_unit_and_spelling_aware(spark):
     known = spark.createDataFrame([("Шампунь", [1.0] + [0.0] * 31)], "item string, embeddings array<float>")
     table = {r["item"]: r["embeddings"] for r in extend_vectors(known, names).collect()}
     assert table["Шампунь"][0] == 1.0 and len(table) == 4
+
+
+def test_search_finds_nothing_beyond_the_reach(spark):
+    rows = [(0, f"p{i}", [float(i)], 1.5) for i in range(10)]
+    pts = spark.createDataFrame(rows, "cell long, item string, vec array<double>, reach double")
+    found = N._search(pts, pts.drop("reach"), 5, 100)
+    assert found.count() == 18 and found.where("distance > 1.5").isEmpty()
