@@ -326,3 +326,18 @@ def test_search_finds_nothing_beyond_the_reach(spark):
     pts = spark.createDataFrame(rows, "cell long, item string, vec array<double>, reach double")
     found = N._search(pts, pts.drop("reach"), 5, 100)
     assert found.count() == 18 and found.where("distance > 1.5").isEmpty()
+
+
+def test_rounds_keep_their_newest_table_only(spark):
+    import pathlib
+
+    from kassa.session import work_root
+    runs = pathlib.Path(work_root(spark).removeprefix("file:")) / "kassa-runs"
+    left = lambda: len(list(runs.glob("boruvka-*")) + list(runs.glob("layout-????????????")))
+    pts = spark.createDataFrame([(f"p{i:02d}", [float(i * i), 1.0]) for i in range(40)], "item string, vec array<double>")
+    near, before = N.exact_knn(pts, 3), left()
+    assert D.spanning_forest(near.withColumnRenamed("distance", "weight")).count() == 39
+    assert left() - before <= 4
+    before = left()
+    assert Mf.layout(pts, Mf.fuzzy_graph(near, 4), dims=2).count() == 40
+    assert left() - before <= 2
