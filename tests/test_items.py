@@ -25,7 +25,7 @@ def test_labels_and_first_lines(lines):
     assert sorted(map(tuple, first.collect())) == [("a", 0, None), ("b", 5, "x")]
 
 
-@pytest.mark.parametrize("choose", [It.first_line_per_item])
+@pytest.mark.parametrize("choose", [It.item_labels, It.first_line_per_item])
 def test_lines_are_aggregated_without_sorting_them(lines, choose):
     """Sorting would keep all lines of a task in its memory, or spill them."""
     plan = choose(lines)._jdf.queryExecution().executedPlan().toString()
