@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kassa.plans import products
+from kassa.sources.stages import reusable_stage
 
 ASKED = 2
 SETTINGS = {"spark.sql.shuffle.partitions": str(ASKED),
@@ -26,6 +27,14 @@ def shuffled(spark):
         spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_stored_stage(spark, shuffled, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/input")
+    stored = reusable_stage(spark, "small_parts", [f"{tmp_path}/input"], shuffled)
+    assert len(stored.inputFiles()) > ASKED
+    assert stored.count() == 20_000
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 @pytest.mark.parametrize("operators, name, job", [
     (products.C, "match_item_variants", products.match_item_variants),
 ], ids=lambda x: getattr(x, "__name__", None))
