@@ -13,7 +13,7 @@ from kassa.operators.joins import lookup_join
 from kassa.plans import inputs as I
 from kassa.plans.lines import all_line_items, tabular_line_items
 from kassa.plans.serving import stored_details
-from kassa.sources.stages import reusable_stage
+from kassa.sources.stages import in_small_parts, reusable_stage
 from kassa.sources.tables import table_path
 
 
@@ -62,6 +62,8 @@ def account_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cheaper_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases that a shop of the export offered for less within a week."""
-    offers = lookup_join(tabular_line_items(spark, tables_dir).where("item is not null"),
-                         products(spark, tables_dir), "item")
-    return O.cheaper_elsewhere(purchases(spark, tables_dir), offers)
+    def cheaper() -> DataFrame:
+        offers = lookup_join(tabular_line_items(spark, tables_dir).where("item is not null"),
+                             products(spark, tables_dir), "item")
+        return O.cheaper_elsewhere(purchases(spark, tables_dir), offers)
+    return in_small_parts(spark, cheaper, "cheaper-elsewhere")

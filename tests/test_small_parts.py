@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kassa.plans import cleaning, products
+from kassa.plans import accounts, cleaning, products
 from kassa.sources.stages import reusable_stage
 
 ASKED = 2
@@ -38,6 +38,7 @@ def test_stored_stage(spark, shuffled, tmp_path):
 @pytest.mark.parametrize("operators, name, job", [
     (products.C, "match_item_variants", products.match_item_variants),
     (cleaning.M, "imputed_category_counts", cleaning.imputed_category_counts),
+    (accounts.O, "cheaper_elsewhere", accounts.cheaper_elsewhere),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_jobs(spark, sf0001, shuffled, monkeypatch, operators, name, job):
     monkeypatch.setattr(operators, name, shuffled)
