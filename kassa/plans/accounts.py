@@ -54,10 +54,12 @@ def restock_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each account paid per month and product category."""
-    categories = A.product_categories(all_line_items(spark, tables_dir), products(spark, tables_dir))
-    return A.account_budget(R.land_receipts(I.page_log(spark, tables_dir)),
-                            R.current_fiscal(I.fiscal_log(spark, tables_dir)),
-                            receipt_accounts(spark, tables_dir), categories)
+    def budget() -> DataFrame:
+        categories = A.product_categories(all_line_items(spark, tables_dir), products(spark, tables_dir))
+        return A.account_budget(R.land_receipts(I.page_log(spark, tables_dir)),
+                                R.current_fiscal(I.fiscal_log(spark, tables_dir)),
+                                receipt_accounts(spark, tables_dir), categories)
+    return in_small_parts(spark, budget, "account-budget")
 
 
 def cheaper_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:

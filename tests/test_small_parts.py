@@ -40,6 +40,7 @@ def test_stored_stage(spark, shuffled, tmp_path):
     (cleaning.M, "imputed_category_counts", cleaning.imputed_category_counts),
     (accounts.O, "cheaper_elsewhere", accounts.cheaper_elsewhere),
     (cleaning.It, "embedded_line_items_literal", cleaning.cleaned_line_items_literal),
+    (accounts.A, "account_budget", accounts.account_budget),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_jobs(spark, sf0001, shuffled, monkeypatch, operators, name, job):
     monkeypatch.setattr(operators, name, shuffled)
